@@ -61,12 +61,15 @@ def scd1_merge(
     partitions: Sequence[str] = (),
     missing: str = "delete",
     layout: Sequence[str] | None = None,
+    protected: DataFrame | None = None,
 ) -> MergeResult:
     """Type 1 merge of one source file into ``target``.
 
     Clean source rows replace the stored row of their key.  For a key that is
-    ambiguous in the file the stored row is kept.  With ``missing="delete"`` the
-    other stored keys are dropped; with ``missing="keep"`` they stay.
+    ambiguous in the file the stored row is kept, as it is for keys listed in
+    ``protected`` (key columns; e.g. keys of lines that could not be parsed).
+    With ``missing="delete"`` the other stored keys are dropped; with
+    ``missing="keep"`` they stay.
     """
     if missing not in ("delete", "keep"):
         raise ValueError("missing must be 'delete' or 'keep'")
@@ -82,7 +85,10 @@ def scd1_merge(
     if target is not None:
         stored = target.withColumn(KEY, key_struct(keys))
         if missing == "delete":
-            kept = stored.join(snap.ambiguous, KEY, "left_semi")
+            keep_keys = snap.ambiguous
+            if protected is not None:
+                keep_keys = keep_keys.unionByName(protected.select(key_struct(keys).alias(KEY)))
+            kept = stored.join(keep_keys, KEY, "left_semi")
         else:
             kept = stored.join(snap.rows.select(KEY), KEY, "left_anti")
         table = table.unionByName(kept.select(*layout))

@@ -28,6 +28,14 @@ log = logging.getLogger(__name__)
 TRACKED_PROPERTY = "tidewater.tracked_columns"
 
 
+class RunStopped(RuntimeError):
+    """A caller asked the run to stop between staging and publishing."""
+
+
+class ColumnSetError(ValueError):
+    """A file's columns differ (by name) from those of its stored table."""
+
+
 @dataclass
 class LoadOutcome:
     merge: MergeResult
@@ -58,6 +66,8 @@ def load_file(
     missing: str = "delete",
     stage: str | None = None,
     on_quarantine=None,
+    protected: DataFrame | None = None,
+    after_stage=None,
 ) -> LoadOutcome:
     """Merge one source file into ``schema.table`` and publish the result.
 
@@ -76,11 +86,15 @@ def load_file(
         tracked = [c for c in props.get(TRACKED_PROPERTY, "").split(",") if c] or tracked_columns(
             [c for c in target.columns if c not in ("primarykey", "recordhash", "activeflag", "start_date", "end_date")],
             keys)
+        stored = set(keys) | set(tracked)
+        if set(source.columns) != stored:
+            raise ColumnSetError(
+                f"{schema}.{table}: file columns {sorted(source.columns)} differ from stored {sorted(stored)}")
         source = source.select(*keys, *tracked)
     else:
         tracked = tracked_columns(source.columns, keys)
     if scd_type == 1:
-        merge = scd1_merge(source, target, keys, tracked, partitions, missing=missing)
+        merge = scd1_merge(source, target, keys, tracked, partitions, missing=missing, protected=protected)
     elif scd_type == 2:
         if load_date is None:
             raise ValueError("a Type 2 load needs a load date")
@@ -97,6 +111,8 @@ def load_file(
     if on_quarantine is not None:
         on_quarantine(quarantine)
     st = warehouse.write_stage(schema, table, merge.table, stage)
+    if after_stage is not None and after_stage():
+        raise RunStopped(f"stopped after staging {schema}.{table}")
     warehouse.publish_stage(schema, table, st)
     if stage is None:
         remove_own_dir(warehouse.spark, st)
