@@ -1,34 +1,11 @@
-import datetime as dt
-import decimal
-import os
-import tempfile
-
-import duckdb
 import pytest
-from pyspark.sql import SparkSession
-
-TABLES = ["region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events", "documents",
-          "embeddings", "pages", "benchmark", "labels", "conversations", "load_manifest", "file_arrivals",
-          "policy_rows", "person_rows", "person_history", "source_lines", "notes", "entity_dictionary",
-          "entity_spans"]
 
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from helpers import data_dir, make_spark
 
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="tests-", dir="/tmp")
-    s = (SparkSession.builder.master("local[*]")
-         .config("spark.sql.shuffle.partitions", "8")
-         .config("spark.ui.enabled", "false")
-         .config("spark.sql.session.timeZone", "UTC")
-         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-         .getOrCreate())
-    s.sparkContext.setLogLevel("ERROR")
-    s.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-    yield s
+    yield make_spark()
 
 
 @pytest.fixture(scope="session")
@@ -39,59 +16,3 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return data_dir("sf0.001")
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and v != v:
-        return None
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat(sep=" ")
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if isinstance(v, decimal.Decimal):
-        return f"{v:.2f}"
-    if isinstance(v, bool):
-        return str(v)
-    if isinstance(v, int):
-        return str(v)
-    if isinstance(v, float):
-        return f"{v:.6g}"
-    if isinstance(v, (list, tuple)):
-        return "[" + ",".join(str(_norm(x)) for x in v) + "]"
-    if hasattr(v, "tolist"):
-        return _norm(v.tolist())
-    return str(v)
-
-
-def rows_of_spark(df):
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql):
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(df, con, sql):
-    got = rows_of_spark(df)
-    want = rows_of_duck(con, sql)
-    cols = con.execute(sql).description
-    assert [c[0] for c in cols] == df.columns
-    if got != want:
-        gs, ws = set(got), set(want)
-        raise AssertionError(
-            f"{len(got)} rows vs {len(want)} expected; extra {sorted(gs - ws, key=repr)[:5]}; "
-            f"missing {sorted(ws - gs, key=repr)[:5]}")

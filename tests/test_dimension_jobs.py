@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, duck
+from helpers import assert_same_rows, duck
 from tidewater.plans import dimension_jobs as dim
 from tidewater.plans import dimension_sql as sql
 

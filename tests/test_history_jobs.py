@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows, duck, rows_of_spark
+from helpers import assert_same_rows, duck, rows_of_spark
 from tidewater.operators.scd import scd2_merge
 from tidewater.plans import history_jobs as hist
 from tidewater.plans import history_sql as sql

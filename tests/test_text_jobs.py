@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import text_reference as ref
-from conftest import data_dir
+from helpers import data_dir
 from tidewater.operators import redaction as red
 from tidewater.plans import text_jobs as tj
 from tidewater.plans.inputs import table

@@ -170,3 +170,13 @@ def tagger_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     predicted = notes.select("note_id", F.explode(red.mentions(F.col("text"), compiled)).alias("m")) \
         .select("note_id", "m.start", "m.length", "m.label")
     return score_spans(predicted, spans.select("note_id", "start", "length", "label"))
+
+
+def streaming_note_redaction(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The notes feed redacted as a stream with repeated deliveries dropped; the
+    output table after the whole stream (one row per note)."""
+    from tidewater.streaming.notes import run_note_redaction
+
+    wh = warehouse if warehouse is not None else Warehouse.scratch(spark, "note-stream")
+    return run_note_redaction(spark, tables_dir, table(spark, tables_dir, "entity_dictionary"), wh,
+                              glob="notes.parquet")

@@ -50,6 +50,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self.prefix = prefix
+        self._meta: dict[tuple[str, str], tuple[T.StructType, list[str]]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
@@ -120,9 +121,16 @@ class Warehouse:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.ident(schema, table)}").collect()
         return {r["key"]: r["value"] for r in rows}
 
+    def _metadata(self, schema: str, table: str) -> tuple[T.StructType, list[str]]:
+        """Stored schema and partition columns (looked up once per table)."""
+        key = (schema, table)
+        if key not in self._meta:
+            cols = self.spark.catalog.listColumns(self.ident(schema, table))
+            self._meta[key] = (self.read(schema, table).schema, [c.name for c in cols if c.isPartition])
+        return self._meta[key]
+
     def partitions(self, schema: str, table: str) -> list[str]:
-        cols = self.spark.catalog.listColumns(self.ident(schema, table))
-        return [c.name for c in cols if c.isPartition]
+        return list(self._metadata(schema, table)[1])
 
     def describe(self, schema: str, table: str) -> DataFrame:
         """One row per stored column: ordinal, name, Spark type name, partition flag."""
@@ -134,8 +142,7 @@ class Warehouse:
 
     # -- writes ------------------------------------------------------------
     def _conform(self, schema: str, table: str, df: DataFrame) -> DataFrame:
-        target = self.read(schema, table).schema
-        parts = self.partitions(schema, table)
+        target, parts = self._metadata(schema, table)
         out = df.select(*[F.col(quote(f.name)).cast(f.dataType).alias(f.name) for f in target.fields])
         if parts:
             # One writer per partition value (split further by AQE when skewed):
@@ -157,7 +164,7 @@ class Warehouse:
     def write_stage(self, schema: str, table: str, df: DataFrame, stage: str | None = None) -> str:
         """Write the complete new contents of a table to a staging folder."""
         stage = stage or new_scratch_dir(self.spark, "stage")
-        target = self.read(schema, table).schema
+        target = self._metadata(schema, table)[0]
         df.select(*[F.col(quote(f.name)).cast(f.dataType).alias(f.name) for f in target.fields]) \
             .write.mode("overwrite").parquet(stage)
         return stage
@@ -165,7 +172,7 @@ class Warehouse:
     def publish_stage(self, schema: str, table: str, stage: str) -> None:
         """Overwrite the whole table with staged contents (static mode, so that
         partitions absent from the stage disappear)."""
-        target = self.read(schema, table).schema
+        target = self._metadata(schema, table)[0]
         staged = self.spark.read.schema(target).parquet(stage)
         with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
             self._conform(schema, table, staged).write.insertInto(self.ident(schema, table), overwrite=True)
