@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.parallel import shuffle_width, spread
 from tidewater.functions.text import DEFAULT_PLACEHOLDERS
 from tidewater.operators import redaction as red
 from tidewater.operators.entities import dictionary_problems, redact_with_spans, score_spans
@@ -16,8 +17,11 @@ NOTE_COLUMNS = ["note_id", "person_id", "channel", "lang", "created_at", "receiv
 
 
 def distinct_notes(notes: DataFrame) -> DataFrame:
-    """One row per note_id (repeated deliveries carry identical values)."""
-    return notes.dropDuplicates(["note_id"])
+    """One row per note_id (repeated deliveries carry identical values).
+
+    The shuffle that brings copies together is sized for the CPU-heavy text work
+    that follows (adaptive execution would otherwise merge it into a few tasks)."""
+    return notes.repartition(shuffle_width(notes), "note_id").dropDuplicates(["note_id"])
 
 
 def dedupe_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +50,7 @@ def redact_notes(spark: SparkSession, tables_dir: str, warehouse: Warehouse | No
 
 def documents_redaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every shared document with dictionary entities redacted."""
-    docs = table(spark, tables_dir, "documents")
+    docs = spread(table(spark, tables_dir, "documents"))
     compiled = _dictionary(spark, tables_dir)
     return docs.select("doc_id", red.redact(F.col("text"), compiled).alias("redacted_text"))
 
