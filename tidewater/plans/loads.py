@@ -110,12 +110,16 @@ def load_file(
     quarantine = quarantined_rows(source, keys, merge)
     if on_quarantine is not None:
         on_quarantine(quarantine)
-    st = warehouse.write_stage(schema, table, merge.table, stage)
-    if after_stage is not None and after_stage():
-        raise RunStopped(f"stopped after staging {schema}.{table}")
-    warehouse.publish_stage(schema, table, st)
-    if stage is None:
-        remove_own_dir(warehouse.spark, st)
+    if target is None and stage is None:
+        # A first load reads nothing from the (new, empty) table: write it directly.
+        warehouse.append(schema, table, merge.table)
+    else:
+        st = warehouse.write_stage(schema, table, merge.table, stage)
+        if after_stage is not None and after_stage():
+            raise RunStopped(f"stopped after staging {schema}.{table}")
+        warehouse.publish_stage(schema, table, st)
+        if stage is None:
+            remove_own_dir(warehouse.spark, st)
     log.info("loaded %s.%s (type %s, created=%s)", schema, table, scd_type, created)
     return LoadOutcome(merge, quarantine, created)
 

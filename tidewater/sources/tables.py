@@ -114,7 +114,8 @@ class Warehouse:
             ddl += f" TBLPROPERTIES ({props})"
         self.spark.sql(ddl)
         if location and partitions:
-            self.spark.sql(f"REFRESH TABLE {self.ident(schema, table)}")
+            # Register partition folders already present at the location.
+            self.spark.sql(f"ALTER TABLE {self.ident(schema, table)} RECOVER PARTITIONS")
         return True
 
     def properties(self, schema: str, table: str) -> dict[str, str]:
