@@ -180,3 +180,38 @@ def test_staged_replace_of_a_table_read_by_its_new_contents(spark):
     assert [(r.k, r.v, r.p) for r in wh.read("s", "t").collect()] == [("1", "z", "a")]
     parts = {r.partition for r in spark.sql(f"SHOW PARTITIONS {wh.ident('s', 't')}").collect()}
     assert parts == {"p=a"}
+
+
+def _files(spark, wh, table):
+    loc = spark.sql(f"DESCRIBE TABLE EXTENDED {wh.ident('s', table)}").where("col_name = 'Location'").first().data_type
+    out = set()
+    for root, _, files in os.walk(loc.replace("file:", "")):
+        out |= {os.path.join(root, f) for f in files if f.endswith(".parquet")}
+    return out
+
+
+def test_type2_load_rewrites_only_touched_partitions(spark):
+    wh = Warehouse.scratch(spark, "edge-touched")
+    base = [(str(i), "v", p) for i, p in enumerate("abcdef")]
+    load_file(wh, "s", "t", df(spark, base), 2, ["k"], ["p"], load_date=D1)
+    before = _files(spark, wh, "t")
+    changed = [(k, "w" if p == "c" else v, p) for k, v, p in base]
+    outcome = load_file(wh, "s", "t", df(spark, changed), 2, ["k"], ["p"], load_date=D2)
+    after = _files(spark, wh, "t")
+    untouched = {f for f in before if "/p=c/" not in f}
+    assert untouched <= after
+    assert outcome is not None
+    rows = sorted((r.k, r.v, r.end_date) for r in wh.read("s", "t").collect())
+    assert len(rows) == 7 and ("2", "v", dt.date(2024, 1, 31)) in rows and ("2", "w", HIGH_DATE) in rows
+    # Reloading the same file touches nothing.
+    load_file(wh, "s", "t", df(spark, changed), 2, ["k"], ["p"], load_date=D2)
+    assert _files(spark, wh, "t") == after
+
+
+def test_delta_upsert_moving_the_only_row_of_a_partition(spark):
+    wh = Warehouse.scratch(spark, "edge-move-delta")
+    load_file(wh, "s", "t", df(spark, [("1", "x", "a"), ("2", "y", "b")]), 1, ["k"], ["p"])
+    load_file(wh, "s", "t", df(spark, [("1", "x", "b")]), 1, ["k"], ["p"], missing="keep")
+    assert sorted((r.k, r.p) for r in wh.read("s", "t").collect()) == [("1", "b"), ("2", "b")]
+    parts = {r.partition for r in spark.sql(f"SHOW PARTITIONS {wh.ident('s', 't')}").collect()}
+    assert parts == {"p=b"}

@@ -47,6 +47,9 @@ class MergeResult:
     ambiguous_keys: DataFrame
     blocked_keys: DataFrame | None
     layout: list[str]
+    # Rows (in layout) whose partitions the merge changes: the stored and the new
+    # location of every changed row.  None when any partition may change.
+    touched: DataFrame | None = None
 
 
 class LoadDateError(ValueError):
@@ -92,7 +95,12 @@ def scd1_merge(
         else:
             kept = stored.join(snap.rows.select(KEY), KEY, "left_anti")
         table = table.unionByName(kept.select(*layout))
-    return MergeResult(table=table, ambiguous_keys=snap.ambiguous, blocked_keys=None, layout=layout)
+    touched = None
+    if target is not None and missing == "keep":
+        replaced = target.withColumn(KEY, key_struct(keys)).join(snap.rows.select(KEY), KEY, "left_semi")
+        touched = with_digests(snap.rows, keys, tracked).select(*layout).unionByName(replaced.select(*layout))
+    return MergeResult(table=table, ambiguous_keys=snap.ambiguous, blocked_keys=None, layout=layout,
+                       touched=touched)
 
 
 def scd2_merge(
@@ -156,4 +164,6 @@ def scd2_merge(
         F.explode(F.array_compact(F.array(old, successor))).alias("_v")
     ).select("_v.*")
     blocked = joined.where(has_t & has_s & (F.col("_n_open") > 1)).select(KEY).distinct()
-    return MergeResult(merged.unionByName(closed), snap.ambiguous, blocked, layout)
+    touched = joined.where(differ | (has_s & ~has_t)).select(F.explode(F.array_compact(F.array(
+        F.when(differ, F.col("_t")), F.when(differ, expired), F.col("_s")))).alias("_v")).select("_v.*")
+    return MergeResult(merged.unionByName(closed), snap.ambiguous, blocked, layout, touched)

@@ -20,7 +20,7 @@ from tidewater.functions.digest import key_struct
 from tidewater.operators.columns import stored_layout, tracked_columns
 from tidewater.operators.scd import MergeResult, scd1_merge, scd2_merge
 from tidewater.operators.snapshot import KEY
-from tidewater.session import remove_own_dir
+from tidewater.session import new_scratch_dir, remove_own_dir
 from tidewater.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -114,12 +114,20 @@ def load_file(
         # A first load reads nothing from the (new, empty) table: write it directly.
         warehouse.append(schema, table, merge.table)
     else:
-        st = warehouse.write_stage(schema, table, merge.table, stage)
-        if after_stage is not None and after_stage():
-            raise RunStopped(f"stopped after staging {schema}.{table}")
-        warehouse.publish_stage(schema, table, st)
-        if stage is None:
-            remove_own_dir(warehouse.spark, st)
+        def stop_here() -> None:
+            if after_stage is not None and after_stage():
+                raise RunStopped(f"stopped after staging {schema}.{table}")
+
+        own_stage = stage is None
+        stage = stage or new_scratch_dir(warehouse.spark, "stage")
+        if merge.touched is not None and target is not None:
+            warehouse.replace_partitions(schema, table, merge.table, merge.touched, stage, stop_here)
+        else:
+            st = warehouse.write_stage(schema, table, merge.table, f"{stage}/table")
+            stop_here()
+            warehouse.publish_stage(schema, table, st)
+        if own_stage:
+            remove_own_dir(warehouse.spark, stage)
     log.info("loaded %s.%s (type %s, created=%s)", schema, table, scd_type, created)
     return LoadOutcome(merge, quarantine, created)
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.session import new_scratch_dir, remove_own_dir, scratch_root
+from tidewater.session import mark_done, new_scratch_dir, remove_own_dir, scratch_root
 
 
 def quote(name: str) -> str:
@@ -178,6 +178,65 @@ class Warehouse:
         with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
             self._conform(schema, table, staged).write.insertInto(self.ident(schema, table), overwrite=True)
 
+    def existing_partitions(self, schema: str, table: str) -> list[tuple]:
+        """Partition values present in the table (catalog metadata)."""
+        parts = self.partitions(schema, table)
+        if not parts:
+            return []
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.ident(schema, table)}").collect()
+        out = []
+        for r in rows:
+            vals = dict(kv.split("=", 1) for kv in r.partition.split("/"))
+            out.append(tuple(vals.get(p) for p in parts))
+        return out
+
+    def publish_partitions(self, schema: str, table: str, stage: str) -> None:
+        """Overwrite the partitions present in a stage (dynamic mode)."""
+        target = self._metadata(schema, table)[0]
+        staged = self.spark.read.schema(target).parquet(stage)
+        with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            self._conform(schema, table, staged).write.insertInto(self.ident(schema, table), overwrite=True)
+
+    def replace_partitions(self, schema: str, table: str, df: DataFrame, touched: DataFrame,
+                           stage: str, after_stage=None) -> str:
+        """Publish the new contents ``df`` of a table, rewriting only the
+        partitions that ``touched`` (rows whose location changes) has rows in.
+
+        The touched partition values are collected first (bounded by the number of
+        partitions).  Nothing is written when there are none.  Otherwise ``df``
+        is filtered to those partitions, which Spark pushes into the scan of the
+        stored rows, so untouched partitions are neither read nor rewritten; the
+        rows are staged at ``<stage>/partitions`` and overwrite their partitions.
+        When every partition is touched, or a touched partition would end up
+        empty (a partition overwrite cannot remove it), the whole table is staged
+        at ``<stage>/table`` and replaced.  ``after_stage`` runs between staging
+        and publishing.  Returns ``"none"``, ``"partitions"`` or ``"table"``.
+        """
+        parts = self.partitions(schema, table)
+        if parts:
+            pcols = [F.col(quote(p)) for p in parts]
+            wanted = {tuple(r) for r in touched.select(*pcols).distinct().collect()}
+            if not wanted:
+                return "none"
+            if len(wanted) < len(self.existing_partitions(schema, table)):
+                key = F.struct(*pcols)
+                lits = [F.struct(*[F.lit(v).cast(self._metadata(schema, table)[0][p].dataType).alias(p)
+                                   for p, v in zip(parts, w)]) for w in wanted]
+                st = self.write_stage(schema, table, df.where(key.isin(*lits)), f"{stage}/partitions")
+                staged = self.spark.read.schema(self._metadata(schema, table)[0]).parquet(st)
+                written = {tuple(r) for r in staged.select(*pcols).distinct().collect()}
+                if len(written) == len(wanted):
+                    mark_done(self.spark, f"{stage}/partitions.ok")
+                    if after_stage is not None:
+                        after_stage()
+                    self.publish_partitions(schema, table, st)
+                    return "partitions"
+        st = self.write_stage(schema, table, df, f"{stage}/table")
+        if after_stage is not None:
+            after_stage()
+        self.publish_stage(schema, table, st)
+        return "table"
+
     def replace(self, schema: str, table: str, df: DataFrame) -> None:
         """Replace all rows, even when ``df`` reads the table itself (staged)."""
         stage = self.write_stage(schema, table, df)
