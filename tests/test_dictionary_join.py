@@ -1,0 +1,34 @@
+import pytest
+from pyspark.sql import functions as F
+
+from helpers import data_dir, rows_of_spark
+from tidewater.operators import dictionary_join as dj
+from tidewater.operators import redaction as red
+from tidewater.plans.inputs import table
+from tidewater.plans.text_jobs import distinct_notes
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_join_matching_equals_compiled_matching(spark, scale):
+    d = data_dir(scale)
+    dictionary = table(spark, d, "entity_dictionary")
+    notes = distinct_notes(table(spark, d, "notes").select("note_id", "text"))
+    compiled = red.compile_dictionary(dictionary)
+    by_regex = notes.select("note_id", F.explode(red.mentions(F.col("text"), compiled)).alias("m")) \
+        .select("note_id", "m.start", "m.length", "m.label", "m.key").join(compiled.keys.drop("label"), "key") \
+        .select("note_id", "start", "length", "label", "phrase")
+    assert rows_of_spark(dj.match_spans(notes, dictionary)) == rows_of_spark(by_regex)
+    want = notes.select("note_id", red.redact(F.col("text"), compiled).alias("redacted_text"))
+    assert rows_of_spark(dj.redact_by_join(notes, dictionary)) == rows_of_spark(want)
+
+
+def test_redaction_job_falls_back_to_joins_for_large_dictionaries(spark, monkeypatch):
+    from tidewater.plans import text_jobs as tj
+
+    d = data_dir("sf0.01")
+    notes, dictionary = table(spark, d, "notes"), table(spark, d, "entity_dictionary")
+    want = rows_of_spark(tj.redacted_notes_any_size(notes, dictionary))
+    monkeypatch.setattr(red, "DEFAULT_MAX_ENTRIES", 10)
+    original = red.compile_dictionary
+    monkeypatch.setattr(red, "compile_dictionary", lambda df, max_entries=10: original(df, max_entries))
+    assert rows_of_spark(tj.redacted_notes_any_size(notes, dictionary)) == want

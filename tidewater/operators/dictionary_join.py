@@ -1,0 +1,95 @@
+"""Dictionary matching for dictionaries too large to compile on the driver.
+
+Same rules as :mod:`tidewater.operators.redaction` (tokens, trimmed phrases,
+case-sensitive, leftmost-longest without overlap, smallest entry_id per phrase),
+computed by joins instead of one regex:
+
+1. every note token carries a window of the next ``L`` tokens (``L`` = longest
+   phrase), built from shifted copies of the token array;
+2. tokens join the phrases on their first token and keep the candidates whose
+   window starts with the whole phrase (a shuffle join: adaptive execution splits
+   very frequent tokens);
+3. per note, candidates are taken left to right, longest first, skipping any that
+   overlap a taken one (candidates per note are few, so this runs inside one row);
+4. the chosen matches are character spans, and redaction rebuilds the text from
+   them with the same placeholder rules as gold spans.
+
+Nothing is collected except the length of the longest phrase.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidewater.functions.text import DEFAULT_PLACEHOLDERS
+from tidewater.operators.entities import redact_with_spans
+from tidewater.operators.learned import _tokens_with_tags
+from tidewater.operators.redaction import token_texts, trimmed
+from tidewater.session import ship_package
+
+
+def phrase_keys(dictionary: DataFrame) -> DataFrame:
+    """One row per distinct phrase token sequence with its smallest entry's
+    label and trimmed phrase."""
+    toks = dictionary.select("entry_id", "label", trimmed(F.col("phrase")).alias("phrase")) \
+        .withColumn("tokens", token_texts(F.col("phrase"))).where(F.size("tokens") > 0)
+    return (toks.withColumn("key", F.array_join("tokens", " ")).groupBy("key")
+            .agg(F.min(F.struct("entry_id", "label", "phrase", "tokens")).alias("e"))
+            .select("key", "e.label", "e.phrase", "e.tokens", F.size("e.tokens").alias("n")))
+
+
+def match_spans(notes: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Dictionary matches of ``notes`` (note_id, text) as note_id, start,
+    length, label, phrase (character offsets, 0-based)."""
+    ship_package(notes.sparkSession)
+    keys = phrase_keys(dictionary)
+    longest = keys.agg(F.max("n")).first()[0] or 0
+    none_s = F.array(F.lit(None).cast("string"))
+    none_i = F.array(F.lit(None).cast("int"))
+    toks = notes.select("note_id", _tokens_with_tags(F.col("text"), F.lit(None).cast(
+        "array<struct<start:int,length:int,label:string>>")).alias("_t"))
+    toks = toks.select("note_id", F.transform("_t", lambda t: t["text"]).alias("_w"),
+                       F.transform("_t", lambda t: t["start"]).alias("_s"))
+    n = F.size("_w")
+
+    def shifted(col, k, none):
+        return F.concat(F.slice(col, k + 1, F.greatest(n - k, F.lit(0))), *([none] * k))
+
+    window = F.arrays_zip(*[shifted(F.col("_w"), k, none_s).alias(f"w{k}") for k in range(longest)])
+    last_end = F.arrays_zip(*[F.concat(F.slice("_s", k + 1, F.greatest(n - k, F.lit(0))), *([none_i] * k)).alias(f"s{k}")
+                              for k in range(longest)])
+    words = F.arrays_zip(F.col("_s").alias("start"), window.alias("win"), last_end.alias("ends"))
+    per_token = toks.select("note_id", F.posexplode(words).alias("pos", "z")).select(
+        "note_id", "pos", F.col("z.start").alias("start"),
+        F.array(*[F.col(f"z.win.w{k}") for k in range(longest)]).alias("win"),
+        F.array(*[F.col(f"z.ends.s{k}") for k in range(longest)]).alias("starts"),
+        F.col("z.win.w0").alias("first"))
+    cands = per_token.join(keys.select(F.get("tokens", 0).alias("first"), "tokens", "n", "label", "phrase"), "first")
+    cands = cands.where(F.slice("win", 1, F.col("n")) == F.col("tokens")).select(
+        "note_id", "pos", "n", "start", "label", "phrase",
+        F.get("starts", F.col("n") - 1).alias("_last_start"), F.get("win", F.col("n") - 1).alias("_last_tok"))
+    cands = cands.withColumn("_end", F.col("_last_start") + F.length("_last_tok"))
+    per_note = cands.groupBy("note_id").agg(F.array_sort(F.collect_list(F.struct(
+        "pos", (-F.col("n")).alias("neg_n"), "n", "start", "_end", "label", "phrase"))).alias("c"))
+    chosen = F.aggregate(
+        "c",
+        F.struct(F.lit(0).alias("free"), F.array().cast(per_note.schema["c"].dataType).alias("acc")),
+        lambda s, c: F.when(c["pos"] >= s["free"], F.struct(
+            (c["pos"] + c["n"]).alias("free"), F.concat(s["acc"], F.array(c)).alias("acc"))).otherwise(s),
+    )["acc"]
+    return per_note.select("note_id", F.explode(chosen).alias("m")).select(
+        "note_id", F.col("m.start").cast("int").alias("start"),
+        (F.col("m._end") - F.col("m.start")).cast("int").alias("length"), "m.label", "m.phrase")
+
+
+def redact_by_join(notes: DataFrame, dictionary: DataFrame,
+                   placeholders: Mapping[str, str] = DEFAULT_PLACEHOLDERS) -> DataFrame:
+    """note_id, redacted_text for every note, matching by joins."""
+    spans = match_spans(notes, dictionary)
+    with_spans = redact_with_spans(notes, spans, placeholders)
+    untouched = notes.join(spans.select("note_id").distinct(), "note_id", "left_anti") \
+        .select("note_id", F.col("text").alias("redacted_text"))
+    return with_spans.unionByName(untouched)

@@ -39,10 +39,23 @@ def redacted_notes(notes: DataFrame, compiled: red.CompiledDictionary) -> DataFr
         red.redact(F.col("text"), compiled).alias("redacted_text"))
 
 
+def redacted_notes_any_size(notes: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """As :func:`redacted_notes`; a dictionary too large to compile on the driver
+    is matched by joins instead (same results)."""
+    try:
+        return redacted_notes(notes, red.compile_dictionary(dictionary))
+    except red.DictionaryTooLarge:
+        from tidewater.operators.dictionary_join import redact_by_join
+
+        d = distinct_notes(notes)
+        out = redact_by_join(d.select("note_id", "text"), dictionary)
+        return d.select("note_id", "person_id", "lang", "created_at").join(out, "note_id")
+
+
 def redact_notes(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every note with dictionary entities replaced by class placeholders, written
     to a redacted-notes table (one row per note)."""
-    out = redacted_notes(table(spark, tables_dir, "notes"), _dictionary(spark, tables_dir))
+    out = redacted_notes_any_size(table(spark, tables_dir, "notes"), table(spark, tables_dir, "entity_dictionary"))
     wh = warehouse if warehouse is not None else Warehouse.scratch(spark, "redact-notes")
     wh.save("text", "redacted_notes", out)
     return wh.read("text", "redacted_notes")
@@ -51,7 +64,14 @@ def redact_notes(spark: SparkSession, tables_dir: str, warehouse: Warehouse | No
 def documents_redaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every shared document with dictionary entities redacted."""
     docs = spread(table(spark, tables_dir, "documents"))
-    compiled = _dictionary(spark, tables_dir)
+    dictionary = table(spark, tables_dir, "entity_dictionary")
+    try:
+        compiled = red.compile_dictionary(dictionary)
+    except red.DictionaryTooLarge:
+        from tidewater.operators.dictionary_join import redact_by_join
+
+        out = redact_by_join(docs.select(F.col("doc_id").alias("note_id"), "text"), dictionary)
+        return out.select(F.col("note_id").alias("doc_id"), "redacted_text")
     return docs.select("doc_id", red.redact(F.col("text"), compiled).alias("redacted_text"))
 
 
