@@ -1,4 +1,4 @@
-"""A plain-Python statement of the manifest load rules (brute-force reference)."""
+"""A plain-Python statement of the manifest load rules (brute force)."""
 
 import csv
 import datetime as dt

@@ -6,7 +6,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-import text_reference as ref
+import text_rules as ref
 from helpers import data_dir, rows_of_spark
 from tidewater.plans import source_jobs as sj
 from tidewater.plans import text_jobs as tj

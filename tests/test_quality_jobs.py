@@ -17,7 +17,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
-def test_quality_job_matches_reference_sql(spark, job, query, scale):
+def test_quality_job_matches_duckdb_sql(spark, job, query, scale):
     from helpers import data_dir
     d = data_dir(scale)
     assert_same_rows(job(spark, d), duck(d), query)

@@ -3,7 +3,7 @@ import collections
 import pytest
 from pyspark.sql import functions as F
 
-import text_reference as ref
+import text_rules as ref
 from helpers import data_dir
 from tidewater.operators import redaction as red
 from tidewater.plans import text_jobs as tj
@@ -50,7 +50,7 @@ def test_custom_placeholders(spark):
     assert out == "at  <Organization>  <Organization> ."
 
 
-def test_redaction_matches_reference(spark, setup):
+def test_redaction_matches_rules(spark, setup):
     d, dic, notes = setup
     got = {r.note_id: r.redacted_text for r in tj.redacted_notes(
         table(spark, d, "notes"), tj._dictionary(spark, d)).collect()}
@@ -58,7 +58,7 @@ def test_redaction_matches_reference(spark, setup):
     assert got == want
 
 
-def test_tags_rebuild_text_and_match_reference(spark, setup):
+def test_tags_rebuild_text_and_match_rules(spark, setup):
     d, dic, notes = setup
     rows = tj.tag_entities(spark, d).collect()
     by_note = collections.defaultdict(list)
@@ -71,7 +71,7 @@ def test_tags_rebuild_text_and_match_reference(spark, setup):
             assert "".join(t[0] + t[1] for t in toks) == v.text
 
 
-def test_mention_counts_match_reference(spark, setup):
+def test_mention_counts_match_rules(spark, setup):
     d, dic, notes = setup
     want = collections.Counter()
     notes_with = collections.defaultdict(set)
@@ -94,7 +94,7 @@ def test_top_entities_are_the_largest_counts(spark, setup):
         assert r.est_mentions == counts[(r.label, r.phrase)]
 
 
-def test_profile_and_coverage_match_reference(spark, setup):
+def test_profile_and_coverage_match_rules(spark, setup):
     d, dic, notes = setup
     prof = collections.defaultdict(lambda: [0] * 6)
     cov = collections.defaultdict(lambda: [0] * 7)

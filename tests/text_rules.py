@@ -1,5 +1,5 @@
 """A plain-Python statement of the dictionary matching and redaction rules, used
-as the brute-force reference in tests."""
+in tests as the brute-force version."""
 
 import regex
 
