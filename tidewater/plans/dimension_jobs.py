@@ -151,10 +151,21 @@ def insurance_snapshot_merge(spark: SparkSession, tables_dir: str, warehouse: Wa
     wh = _warehouse(spark, warehouse, "scd1-merge")
     for name in (FIRST_POLICY_FILE, SECOND_POLICY_FILE):
         src = file_rows(spark, tables_dir, "policy_rows", name, POLICY_COLUMNS)
-        load_file(wh, "sales", "insurance", src, 1, POLICY_KEYS, POLICY_PARTITIONS)
+        load_file(wh, "sales", "insurance", src, 1, POLICY_KEYS, POLICY_PARTITIONS,
+                  on_quarantine=_quarantine_to(wh, name))
     return wh.read("sales", "insurance")
 
 
+def _quarantine_to(wh: Warehouse, file_name: str):
+    """Set rows of ambiguous keys aside in table quality.quarantined_rows."""
+    def write(rows: DataFrame) -> None:
+        out = rows.select(F.lit(file_name).alias("file_name"), "reason",
+                          F.to_json(F.struct(*[c for c in rows.columns if c != "reason"])).alias("row_values"))
+        wh.create("quality", "quarantined_rows", out.schema)
+        wh.append("quality", "quarantined_rows", out)
+    return write
+
+
 def insurance_delta_upserts(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """June snapshot, then the two delta files applied as upserts that keep the
     policies they do not mention."""
