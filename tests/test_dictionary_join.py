@@ -32,3 +32,15 @@ def test_redaction_job_falls_back_to_joins_for_large_dictionaries(spark, monkeyp
     original = red.compile_dictionary
     monkeypatch.setattr(red, "compile_dictionary", lambda df, max_entries=10: original(df, max_entries))
     assert rows_of_spark(tj.redacted_notes_any_size(notes, dictionary)) == want
+
+
+def test_mention_counts_fall_back_to_joins(spark, monkeypatch):
+    from tidewater.plans import text_jobs as tj
+
+    d = data_dir("sf0.01")
+    want_counts = rows_of_spark(tj.entity_mention_counts(spark, d))
+    want_top = rows_of_spark(tj.approx_top_entities(spark, d))
+    original = red.compile_dictionary
+    monkeypatch.setattr(red, "compile_dictionary", lambda df, max_entries=10: original(df, max_entries))
+    assert rows_of_spark(tj.entity_mention_counts(spark, d)) == want_counts
+    assert rows_of_spark(tj.approx_top_entities(spark, d)) == want_top

@@ -89,11 +89,26 @@ def _note_mentions(spark, tables_dir, compiled, columns=("note_id",)):
     return notes.select(*columns, F.explode(red.mentions(F.col("text"), compiled)).alias("m"))
 
 
+def _mentions_by_join(spark, tables_dir) -> DataFrame:
+    """note_id, label, phrase of every match, for dictionaries too large to
+    compile (matched by joins, same results)."""
+    from tidewater.operators.dictionary_join import match_spans
+
+    notes = distinct_notes(table(spark, tables_dir, "notes").select("note_id", "text"))
+    return match_spans(notes, table(spark, tables_dir, "entity_dictionary")).select("note_id", "label", "phrase")
+
+
 def entity_mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches and distinct notes per (label, trimmed phrase).  Counting is by
     phrase key, combined partially before the shuffle; phrases are attached to the
     (dictionary-sized) result."""
-    compiled = _dictionary(spark, tables_dir)
+    try:
+        compiled = _dictionary(spark, tables_dir)
+    except red.DictionaryTooLarge:
+        per_note = _mentions_by_join(spark, tables_dir).groupBy("label", "phrase", "note_id") \
+            .agg(F.count(F.lit(1)).alias("_n"))
+        return per_note.groupBy("label", "phrase").agg(
+            F.sum("_n").alias("n_mentions"), F.count(F.lit(1)).alias("n_notes"))
     m = _note_mentions(spark, tables_dir, compiled).select("note_id", "m.key")
     per_note = m.groupBy("key", "note_id").agg(F.count(F.lit(1)).alias("_n"))
     counts = per_note.groupBy("key").agg(F.sum("_n").alias("n_mentions"), F.count(F.lit(1)).alias("n_notes"))
@@ -104,7 +119,12 @@ def approx_top_entities(spark: SparkSession, tables_dir: str, k: int = 20) -> Da
     """The ``k`` most mentioned dictionary phrases.  Counts are exact: grouping by
     phrase combines partially before the shuffle, so it costs one row per phrase
     and task however large the feed."""
-    compiled = _dictionary(spark, tables_dir)
+    try:
+        compiled = _dictionary(spark, tables_dir)
+    except red.DictionaryTooLarge:
+        named = _mentions_by_join(spark, tables_dir).groupBy("label", "phrase") \
+            .agg(F.count(F.lit(1)).cast("double").alias("est_mentions"))
+        return named.orderBy(F.desc("est_mentions"), "label", "phrase").limit(k)
     m = _note_mentions(spark, tables_dir, compiled).select("m.key")
     counts = m.groupBy("key").agg(F.count(F.lit(1)).cast("double").alias("est_mentions"))
     named = counts.join(compiled.keys, "key").select("label", "phrase", "est_mentions")
