@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import changes
 from tidewater.operators.columns import align, stored_layout, with_audit_columns, with_digests
-from tidewater.operators.scd import scd1_merge
 from tidewater.plans.inputs import (
     PERSON_COLUMNS,
     PERSON_KEYS,

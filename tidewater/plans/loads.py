@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.digest import key_struct
-from tidewater.operators.columns import stored_layout, tracked_columns
+from tidewater.operators.columns import tracked_columns
 from tidewater.operators.scd import MergeResult, scd1_merge, scd2_merge
 from tidewater.operators.snapshot import KEY
 from tidewater.session import new_scratch_dir, remove_own_dir
@@ -139,7 +139,3 @@ def load_file(
             remove_own_dir(warehouse.spark, stage)
     log.info("loaded %s.%s (type %s, created=%s)", schema, table, scd_type, created)
     return LoadOutcome(merge, quarantine, created)
-
-
-def first_load_layout(columns: Sequence[str], partitions: Sequence[str], scd_type: int) -> list[str]:
-    return stored_layout(columns, partitions, scd_type)

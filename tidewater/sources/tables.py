@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.session import mark_done, new_scratch_dir, remove_own_dir, scratch_root
+from tidewater.session import mark_done, new_scratch_dir, remove_own_dir
 
 
 def quote(name: str) -> str:
@@ -255,4 +255,4 @@ class Warehouse:
         self.replace(schema, table, df)
 
 
-__all__ = ["Warehouse", "session_conf", "quote", "scratch_root"]
+__all__ = ["Warehouse", "session_conf", "quote"]
