@@ -87,7 +87,7 @@ def _automaton(vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     following = np.zeros((len(ends), 256), np.int32)
     keys = np.asarray(list(steps), np.int64).reshape(-1, 2)
     following[keys[:, 0], keys[:, 1]] = list(steps.values())
-    return following, np.asarray([ends[s] for s in range(len(ends))])
+    return following.reshape(-1), np.asarray([ends[s] for s in range(len(ends))])
 
 
 class Lattices:
@@ -99,9 +99,9 @@ class Lattices:
         stop = np.repeat(offsets[1:], np.diff(offsets))
         node = np.arange(len(data))
         found = [(node, np.ones_like(node), np.asarray(vocabulary.byte_ids)[data])]
-        state, length = np.zeros_like(node), 0
+        state, length = np.zeros(len(data), np.int32), 0
         while len(node):
-            state = following[state, data[node + length]]
+            state = following.take((state << 8) + data.take(node + length))
             length += 1
             alive = state > 0
             node, state = node[alive], state[alive]
@@ -113,7 +113,7 @@ class Lattices:
 
         # Probability of all ways from a node to the end of its word, last nodes first.
         left = (stop - np.arange(len(data)))[node]
-        order = np.lexsort((node, left))
+        order = np.argsort(left * len(data) + node)
         node, self.length, self.piece, left = (x[order] for x in (node, self.length, self.piece, left))
         begin = np.searchsorted(left, np.arange(1, left.max(initial=0) + 2))
         after = np.zeros(len(data) + 1)
@@ -127,7 +127,7 @@ class Lattices:
                 sizes = np.diff(np.append(first, b - a))
                 after[node[a:b][first]] = top + np.log(np.add.reduceat(np.exp(weight[a:b] - np.repeat(top, sizes)), first))
         share = np.exp(weight - after[node])
-        order = np.lexsort((-share, node))
+        order = np.argsort(node - 0.5 * share)  # by node, likely edges first
         self.node, self.length, self.piece, self.share = (x[order] for x in (node, self.length, self.piece, share))
         self.log_share = np.log(self.share)
         self.first = np.searchsorted(self.node, np.arange(len(data) + 1))
