@@ -32,6 +32,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from tidewater.llm.textblocks import TextBlock, blocks, mix64
 from tidewater.session import ship_package
@@ -263,7 +264,7 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, samples: int =
             values = [piece.column("key").take(pa.array(row)), pa.array(number, pa.int32()), pieces, pa.array(log_probability), pa.array(inclusion)]
             yield pa.RecordBatch.from_arrays(values, names=["key", "sample", "pieces", "log_probability", "inclusion"])
 
-    schema = rows.select("key").schema.add("sample", "int").add("pieces", "array<int>").add("log_probability", "double").add("inclusion", "double")
+    schema = rows.select("key").schema.add("sample", "integer").add("pieces", ArrayType(IntegerType())).add("log_probability", "double").add("inclusion", "double")
     return rows.mapInArrow(draw, schema).withColumnRenamed("key", key)
 
 
