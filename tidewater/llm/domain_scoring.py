@@ -80,9 +80,9 @@ def count(texts: DataFrame, text: str = "text", key: str = "doc_id") -> BigramMo
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], names=["slot", "n"])
 
     rows = texts.select(F.col(text).alias("text"), _fold(key))
-    found = rows.mapInArrow(tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    found = rows.mapInArrow(tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(FOLDS * size)
-    counts[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(float)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
     counts = counts.reshape(FOLDS, size)
     others = counts.sum(0) - counts
     return BigramModel(others[:, :VOCABULARY], others[:, VOCABULARY:])

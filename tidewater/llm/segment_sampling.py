@@ -32,7 +32,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tidewater.llm.textblocks import TextBlock, blocks, mix64
 from tidewater.session import ship_package
@@ -283,4 +283,4 @@ def decode_segmentations(encoded: DataFrame, vocabulary: Vocabulary, pieces: str
             texts = [None if x is None else decode(shared.value, x) for x in batch.column(pieces).to_pylist()]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
-    return encoded.mapInArrow(restore, encoded.schema.add("text", "string"))
+    return encoded.mapInArrow(restore, StructType([*encoded.schema.fields, StructField("text", StringType())]))
