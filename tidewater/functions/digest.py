@@ -31,7 +31,10 @@ def as_text(col: Column | str, dtype: T.DataType | None = None) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     if dtype is None or isinstance(dtype, T.StringType):
         return c
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(dtype, T.TimestampNTZType):
+        # date_format would move a zone-free value through the session's zone.
+        return F.substring(c.cast("string"), 1, 19)
+    if isinstance(dtype, T.TimestampType):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     return c.cast("string")
 

@@ -91,7 +91,8 @@ def scd1_merge(
             keep_keys = snap.ambiguous
             if protected is not None:
                 keep_keys = keep_keys.unionByName(protected.select(key_struct(keys).alias(KEY)))
-            kept = stored.join(keep_keys, KEY, "left_semi")
+            # A key with a clean row takes that row, whatever its other lines were.
+            kept = stored.join(keep_keys, KEY, "left_semi").join(snap.rows.select(KEY), KEY, "left_anti")
         else:
             kept = stored.join(snap.rows.select(KEY), KEY, "left_anti")
         table = table.unionByName(kept.select(*layout))

@@ -142,7 +142,7 @@ def _class_counts(label_col, n_tokens_col):
 
 
 def _matches_of(ms, label):
-    return F.coalesce(F.size(F.filter(ms, lambda m: m["label"] == label)), F.lit(0)).cast("bigint")
+    return F.greatest(F.size(F.filter(ms, lambda m: m["label"] == label)), F.lit(0)).cast("bigint")
 
 
 def person_entity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,7 +170,7 @@ def redaction_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame
         picked = F.filter(ms, lambda m: m["label"] == label)
         if per_token:
             return F.aggregate(picked, F.lit(0).cast("bigint"), lambda a, m: a + m["n_tokens"])
-        return F.size(picked).cast("bigint")
+        return F.greatest(F.size(picked), F.lit(0)).cast("bigint")
 
     per_note = notes.select(
         "lang",
