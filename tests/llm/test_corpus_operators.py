@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -114,17 +116,42 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(60, 65))
 
 
-def test_languages_and_scores(spark):
+def test_languages(spark):
     rows = [(i, prose(i, 60), "xx") for i in range(20)] + [(i, prose(i, 60).translate(str.maketrans("aeiou", "uoaie")), "yy") for i in range(20, 40)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language_id.train(labelled, least=2)
     found = language_id.identify(labelled.unionByName(spark.createDataFrame([(99, None, None), (98, "123", None)], labelled.schema)), model).collect()
     assert {r["doc_id"]: r["lang_pred"] for r in found} == {**{r[0]: r[2] for r in rows}, 99: "und", 98: "und"}
     assert language_id.identify(labelled, language_id.train(labelled.where("false"))).where("lang_pred != 'und'").count() == 0
-    background = domain_scoring.count(labelled)
-    scored = domain_scoring.score(labelled, domain_scoring.count(labelled.where("lang = 'xx'")), background)
-    mean = {r["lang"]: r["d"] for r in scored.join(labelled, "doc_id").groupBy("lang").agg(F.avg("loss_difference").alias("d")).collect()}
-    assert mean["xx"] < mean["yy"]
+
+
+def test_domain_scores_equal_plain_counts(docs):
+    target = F.col("source") == "a"
+    got = sorted(((r["doc_id"] or 0, r["n_words"], r["target_loss"], r["background_loss"]) for r in domain_scoring.score(docs, target).collect()), key=str)
+    fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(2)).alias("fold")
+    rows = [(r["doc_id"] or 0, re.findall("[^\x20\x09-\x0d]+", (r["text"] or "").lower()), r["source"] == "a", r["fold"]) for r in docs.select("*", fold).collect()]
+    distinct = len({w for _, words, _, _ in rows for w in words})
+
+    def counts(of_fold, only_target):
+        chosen = [w for _, w, good, f in rows if f != of_fold and (good or not only_target)]
+        alone = Counter(w for words in chosen for w in ["", *words] if words)
+        return alone, Counter(p for words in chosen for p in zip(["", *words], words, strict=False)), sum(map(len, chosen))
+
+    expected = []
+    for key, words, _, own in rows:
+        models = [counts(own, True), counts(own, False)]
+        smaller, losses = min(m[2] for m in models), []
+        for alone, pairs, size in models:
+            scale = smaller / max(size, 1)
+            loss = 0.0
+            for before, word in zip(["", *words], words, strict=False):
+                share = (alone[word] * scale + 1) / (size * scale + distinct)
+                loss -= math.log((pairs[before, word] * scale + 4 * share) / (alone[before] * scale + 4))
+            losses.append(loss / len(words) if words else None)
+        expected.append((key, len(words), *losses))
+    for a, b in zip(got, sorted(expected, key=str), strict=True):
+        assert a == pytest.approx(b, rel=1e-5)
+    assert domain_scoring.score(docs.where("false"), target).count() == 0
 
 
 def test_sampled_segmentations_are_distinct_and_decode(docs):

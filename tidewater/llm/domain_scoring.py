@@ -1,131 +1,190 @@
 """Cross-entropy difference: how much more a text resembles a target than the corpus.
 
-Two bigram models are counted, one on target texts and one on the background corpus.
-They are matched: both use the same vocabulary (words, lower-cased A-Z, hashed to a fixed
-number of slots), the same smoothing, and background counts scaled to the target's size,
-so that neither model has an advantage from seeing more text.  A text's score is its loss
-per word under the target model minus its loss under the background model; the lower, the
-closer to the target.
-
-All texts of both tables are counted, in two folds by a hash of the key, and each text is
-scored by the counts of the other fold: a text never vouches for itself.  The counts have
-a fixed number of slots, so the models that are sent to the executors have the same size
-whatever the corpus.  A text without words has no score (NULL).  An empty target or
-background table gives its model no counts, only the uniform share.
+Two bigram models are counted, one on the target texts and one on the whole corpus.  They
+are matched: both use one vocabulary (all words of the corpus, A-Z lower-cased), the same
+smoothing, and the larger model's counts scaled to the smaller's size, so that neither has
+an advantage from seeing more text.  A text's score is its loss per word under the target
+model minus its loss under the background model; the lower, the closer to the target.
+
+Every word and word pair of every text is counted, in two folds by a hash of the key, and
+each text is scored by the counts of the other fold: a text never vouches for itself.
+
+The counts are as large as the corpus asks for, so they are never gathered in one place.
+Texts are dealt into shards of bounded size.  A shard lists its different n-grams once, cut
+by hash into ranges; a range adds up the lists of all shards and answers each with the
+counts of its n-grams; the shard scores its texts with the answers.
+
+A text without words has no score (NULL).  Without target texts the target model has no
+counts, only the uniform share.  Repeated rows are counted and scored as often as they occur.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.components import checkpointed
 from tidewater.llm.textblocks import TextBlock, blocks, lower_ascii, mix64
 from tidewater.session import ship_package
 
-VOCABULARY = 1 << 18
-PAIRS = 1 << 20
 #: Weight of the shorter context, in occurrences: a word seen this often counts half.
 BACKOFF = 4.0
-
-
+SHARD_BYTES = 1 << 24
 FOLDS = 2
+#: The n-gram that stands before the first word of a text.
+START = np.uint64(0)
+_PAIR = np.uint64(1)
 
 
-@dataclass
-class BigramModel:
-    """For each fold, counts per vocabulary slot and per slot of a word pair."""
-
-    words: np.ndarray
-    pairs: np.ndarray
-
-
-def _fold(key: str) -> Column:
-    return F.pmod(F.xxhash64(key, F.lit("fold")), F.lit(FOLDS)).alias("fold")
-
-
-def _slots(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Vocabulary slot and pair slot of every word, and each row's first word."""
+def _grams(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each word (even), of the word before it, of both as a pair (odd), and each row's first word."""
     starts, ends = block.words()
     first = block.per_row(starts)
-    word = (block.hashes(starts, ends, lower_ascii(block.data)) % np.uint64(VOCABULARY - 1)).astype(np.int64) + 1
-    before = np.zeros_like(word)  # slot 0 stands for the start of a text
-    before[1:] = word[:-1]
-    before[first[:-1][first[:-1] < first[1:]]] = 0
-    pair = (mix64((before * VOCABULARY + word).astype(np.uint64)) % np.uint64(PAIRS)).astype(np.int64)
-    return word, pair, first
-
-
-def count(texts: DataFrame, text: str = "text", key: str = "doc_id") -> BigramModel:
-    """The bigram counts with which each fold is scored: those of all texts outside it."""
-    ship_package(texts.sparkSession)
-    size = VOCABULARY + PAIRS
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(FOLDS * size, np.int64)
-        for piece, block in blocks(batches, "text"):
-            word, pair, first = _slots(block)
-            fold = piece.column("fold").to_numpy() * size
-            place = np.repeat(fold, np.diff(first))
-            np.add.at(counts, place + word, 1)
-            np.add.at(counts, place + VOCABULARY + pair, 1)
-            np.add.at(counts, fold[np.diff(first) > 0], 1)
-        slots = np.flatnonzero(counts)
-        for at in range(0, len(slots), 1 << 16):
-            part = slots[at : at + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], names=["slot", "n"])
-
-    rows = texts.select(F.col(text).alias("text"), _fold(key))
-    found = rows.mapInArrow(tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(FOLDS * size)
-    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
-    counts = counts.reshape(FOLDS, size)
-    others = counts.sum(0) - counts
-    return BigramModel(others[:, :VOCABULARY], others[:, VOCABULARY:])
-
-
-def match(target: BigramModel, background: BigramModel) -> list[BigramModel]:
-    """Both models, fold by fold, with the larger one's counts scaled to the smaller's size."""
-    size = np.stack([m.words[:, 1:].sum(1) for m in (target, background)])
-    scale = size.min(0) / np.maximum(size, 1)
-    return [BigramModel(*((x * s[:, None]).astype(np.float32) for x in (m.words, m.pairs))) for m, s in zip((target, background), scale, strict=True)]
-
-
-def losses(model: BigramModel, fold: np.ndarray, word: np.ndarray, pair: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Negative log probability of each word after the one before it."""
-    total = model.words[:, 1:].sum(1, dtype=np.float64) + VOCABULARY
-    alone = (model.words[fold, word] + 1) / total[fold]
-    seen = model.pairs[fold, pair]
-    return -np.log((seen + BACKOFF * alone) / (np.maximum(model.words[fold, before], seen) + BACKOFF))
-
-
-def score(docs: DataFrame, target: BigramModel, background: BigramModel, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``key``, ``n_words``, both losses per word and their difference for every row."""
-    spark = docs.sparkSession
-    ship_package(spark)
-    models = spark.sparkContext.broadcast(match(target, background))
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), _fold(key))
+    word = (block.hashes(starts, ends, lower_ascii(block.data)) | _PAIR) + _PAIR
+    before = np.concatenate([[START], word[:-1]])[: len(word)]
+    before[first[:-1][first[:-1] < first[1:]]] = START
+    return word, before, mix64(before * np.uint64(3) + word) | _PAIR, first
+
+
+def _tally(grams: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams in order, with the sum of each one's weights (a column per model)."""
+    order = np.argsort(grams)
+    grams = grams[order]
+    begin = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if len(grams) else np.zeros(0, np.int64)
+    return grams[begin], np.add.reduceat(weights[order], begin) if len(begin) else weights[:0]
+
+
+def _range_of(grams: np.ndarray, ranges: int) -> np.ndarray:
+    return ((mix64(grams) >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+
+
+def _lists(texts: DataFrame, ranges: int) -> DataFrame:
+    """For each shard and range, the different n-grams and how often both models see them."""
+
+    def listed(key: tuple, rows: pa.Table) -> pa.Table:
+        parts = []
+        for piece, block in blocks(rows.to_batches(), "text"):
+            word, _, pair, first = _grams(block)
+            in_target = piece.column("in_target").to_numpy()
+            target, opened = np.repeat(in_target, np.diff(first)), in_target[np.diff(first) > 0]
+            seen = np.concatenate([target, target, opened])
+            parts.append(_tally(np.concatenate([word, pair, np.full(len(opened), START)]), np.column_stack([seen, np.ones_like(seen)])))
+        grams, counts = _tally(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+        place = _range_of(grams, ranges)
+        order = np.argsort(place, kind="stable")
+        grams, counts, place = grams[order], counts[order], place[order]
+        used, begin = np.unique(place, return_index=True)
+        ends = np.append(begin[1:], len(grams))
+        spans = list(zip(begin.tolist(), ends.tolist(), strict=True))
+        shard = key[0].as_py()
+        return pa.table(
+            {
+                "range": pa.array(used.astype(np.int64)),
+                "shard": pa.array([shard] * len(spans), pa.int64()),
+                "grams": pa.array([grams[a:b].tobytes() for a, b in spans], pa.binary()),
+                "counts": pa.array([counts[a:b].astype(np.int32).tobytes() for a, b in spans], pa.binary()),
+            }
+        )
+
+    return texts.groupBy("shard").applyInArrow(listed, "range long, shard long, grams binary, counts binary")
+
+
+def _answers(lists: DataFrame) -> DataFrame:
+    """For each list, the n-grams that the other fold has too, with its counts.
+
+    Each range also reports its part of the model sizes: the words that it holds for each
+    fold and model, and how many different words it has.
+    """
+
+    def answered(key: tuple, rows: pa.Table) -> pa.Table:
+        grams = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("grams")]
+        counts = [np.frombuffer(x.as_buffer(), np.int32).reshape(-1, 2).astype(np.int64) for x in rows.column("counts")]
+        fold = rows.column("shard").to_numpy() % FOLDS
+        sums = []
+        for f in range(FOLDS):
+            other = [i for i in range(len(grams)) if fold[i] != f]
+            sums.append(_tally(np.concatenate([grams[i] for i in other] or [grams[0][:0]]), np.concatenate([counts[i] for i in other] or [counts[0][:0]])))
+        size = []
+        for known, seen in sums:
+            size += seen[(known != START) & (known & _PAIR == 0)].sum(0).tolist()
+        every = np.unique(np.concatenate([known for known, _ in sums]))
+        size.append(int(((every != START) & (every & _PAIR == 0)).sum()))
+        found = []
+        for f, own in zip(fold, grams, strict=True):
+            known, seen = sums[f]
+            at = np.minimum(np.searchsorted(known, own), max(len(known) - 1, 0))
+            hit = known[at] == own if len(known) else np.zeros(len(own), bool)
+            found.append((own[hit].tobytes(), seen[at[hit]].astype(np.float32).tobytes()))
+        return pa.table(
+            {
+                "shard": rows.column("shard").cast(pa.int64()),
+                "grams": pa.array([g for g, _ in found], pa.binary()),
+                "counts": pa.array([c for _, c in found], pa.binary()),
+                # Once for each range, with its first list.
+                "size": pa.array([size] + [None] * (len(found) - 1), pa.list_(pa.int64())),
+            }
+        )
+
+    return lists.groupBy("range").applyInArrow(answered, "shard long, grams binary, counts binary, size array<long>")
+
+
+def _losses(seen: np.ndarray, alone: np.ndarray, context: np.ndarray, total: float, vocabulary: int) -> np.ndarray:
+    """Negative log probability of words, from the counts of the pair, the word and the word before."""
+    share = (alone + 1) / (total + vocabulary)
+    return -np.log((seen + BACKOFF * share) / (np.maximum(context, seen) + BACKOFF))
+
+
+def score(docs: DataFrame, in_target: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``key``, ``n_words``, both losses per word and their difference for every row.
+
+    ``in_target`` says which rows are examples of the target; NULL means no.
+    """
+    ship_package(docs.sparkSession)
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(in_target, F.lit(False)).cast("long").alias("in_target"))
+    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    shards = total // (SHARD_BYTES * FOLDS) + 1
+    fold = F.pmod(F.xxhash64("key", F.lit("fold")), F.lit(FOLDS))
+    shard = F.pmod(F.xxhash64("key", "text"), F.lit(shards)) * FOLDS + fold
+    texts = rows.withColumn("shard", shard)
+
+    answers = checkpointed(_answers(_lists(texts.select("shard", "text", "in_target"), shards * FOLDS)))
+    sizes = answers.agg(*[F.sum(F.get("size", F.lit(i))) for i in range(2 * FOLDS + 1)]).first()
+    sizes = [x or 0 for x in sizes]
+    vocabulary = max(sizes[-1], 1)
     measures = ["target_loss", "background_loss", "loss_difference"]
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece, block in blocks(batches, "text"):
-            word, pair, first = _slots(block)
-            before = np.concatenate([[0], word[:-1]])[: len(word)]
-            before[first[:-1][first[:-1] < first[1:]]] = 0
+    def compare(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        own = sizes[2 * (key[0].as_py() % FOLDS) :][:2]
+        smaller = min(own)
+        known = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in right.column("grams")] or [np.zeros(0, np.uint64)])
+        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.float32).reshape(-1, 2).astype(float) for x in right.column("counts")] or [np.zeros((0, 2))])
+        order = np.argsort(known)
+        known, counts = np.append(known[order], np.uint64(2**64 - 1)), np.append(counts[order], np.zeros((1, 2)), axis=0)
+
+        def look_up(grams: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(known, grams)
+            return np.where((known[at] == grams)[:, None], counts[at], 0)
+
+        done = []
+        for piece, block in blocks(left.to_batches(), "text"):
+            word, before, pair, first = _grams(block)
             n = np.diff(first)
-            fold = np.repeat(piece.column("fold").to_numpy(), n)
+            seen, alone, context = look_up(pair), look_up(word), look_up(before)
             mean = []
-            for model in models.value:
-                sums = np.concatenate([[0.0], np.cumsum(losses(model, fold, word, pair, before), dtype=np.float64)])
+            for m in range(2):
+                scale = smaller / max(own[m], 1)
+                loss = _losses(seen[:, m] * scale, alone[:, m] * scale, context[:, m] * scale, own[m] * scale, vocabulary)
+                sums = np.concatenate([[0.0], np.cumsum(loss)])
                 mean.append((sums[first[1:]] - sums[first[:-1]]) / np.maximum(n, 1))
             values = [pa.array(x, mask=n == 0) for x in (*mean, mean[0] - mean[1])]
-            yield pa.RecordBatch.from_arrays([piece.column("key"), pa.array(n.astype(np.int64)), *values], names=["key", "n_words", *measures])
+            done.append(pa.table([piece.column("key"), pa.array(n.astype(np.int64)), *values], names=["key", "n_words", *measures]))
+        return pa.concat_tables(done)
 
     schema = rows.select("key").schema.add("n_words", "long")
     for name in measures:
         schema = schema.add(name, "double")
-    return rows.mapInArrow(compare, schema).withColumnRenamed("key", key)
+    asked = texts.select("shard", "key", "text").groupBy("shard")
+    scored = asked.cogroup(answers.select("shard", "grams", "counts").groupBy("shard")).applyInArrow(compare, schema)
+    return scored.withColumnRenamed("key", key)
