@@ -150,7 +150,8 @@ def test_domain_scores_equal_plain_counts(docs):
             losses.append(loss / len(words) if words else None)
         expected.append((key, len(words), *losses))
     for a, b in zip(got, sorted(expected, key=str), strict=True):
-        assert a == pytest.approx(b, rel=1e-5)
+        assert [x is None for x in a] == [x is None for x in b]
+        assert [x or 0 for x in a] == pytest.approx([x or 0 for x in b], rel=1e-5)
     assert domain_scoring.score(docs.where("false"), target).count() == 0
 
 
