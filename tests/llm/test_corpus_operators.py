@@ -126,11 +126,10 @@ def test_languages(spark):
 
 
 def test_domain_scores_equal_plain_counts(docs):
-    target = F.col("source") == "a"
+    target = docs.where("source = 'a' or doc_id = 3").select("doc_id", F.lit(1).alias("text"))
     got = sorted(((r["doc_id"] or 0, r["n_words"], r["target_loss"], r["background_loss"]) for r in domain_scoring.score(docs, target).collect()), key=str)
     fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(2)).alias("fold")
-    rows = [(r["doc_id"] or 0, re.findall("[^\x20\x09-\x0d]+", (r["text"] or "").lower()), r["source"] == "a", r["fold"]) for r in docs.select("*", fold).collect()]
-    distinct = len({w for _, words, _, _ in rows for w in words})
+    rows = [(r["doc_id"] or 0, re.findall("[^\x20\x09-\x0d]+", (r["text"] or "").lower()), r["doc_id"] in (1, 2, 3), r["fold"]) for r in docs.select("*", fold).collect()]
 
     def counts(of_fold, only_target):
         chosen = [w for _, w, good, f in rows if f != of_fold and (good or not only_target)]
@@ -145,7 +144,7 @@ def test_domain_scores_equal_plain_counts(docs):
             scale = smaller / max(size, 1)
             loss = 0.0
             for before, word in zip(["", *words], words, strict=False):
-                share = (alone[word] * scale + 1) / (size * scale + distinct)
+                share = (alone[word] * scale + 1) / (size * scale + domain_scoring.VOCABULARY)
                 loss -= math.log((pairs[before, word] * scale + 4 * share) / (alone[before] * scale + 4))
             losses.append(loss / len(words) if words else None)
         expected.append((key, len(words), *losses))

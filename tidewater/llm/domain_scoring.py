@@ -1,18 +1,19 @@
 """Cross-entropy difference: how much more a text resembles a target than the corpus.
 
 Two bigram models are counted, one on the target texts and one on the whole corpus.  They
-are matched: both use one vocabulary (all words of the corpus, A-Z lower-cased), the same
-smoothing, and the larger model's counts scaled to the smaller's size, so that neither has
-an advantage from seeing more text.  A text's score is its loss per word under the target
-model minus its loss under the background model; the lower, the closer to the target.
+are matched: both use one vocabulary (words with A-Z lower-cased; a word never seen has the
+share of one among VOCABULARY), the same smoothing, and the larger model's counts scaled to
+the smaller's size, so that neither has an advantage from seeing more text.  A text's score
+is its loss per word under the target model minus its loss under the background model; the
+lower, the closer to the target.
 
 Every word and word pair of every text is counted, in two folds by a hash of the key, and
 each text is scored by the counts of the other fold: a text never vouches for itself.
 
 The counts are as large as the corpus asks for, so they are never gathered in one place.
-Texts are dealt into shards of bounded size.  A shard lists its different n-grams once, cut
-by hash into ranges; a range adds up the lists of all shards and answers each with the
-counts of its n-grams; the shard scores its texts with the answers.
+Texts are dealt into shards of bounded size.  A shard lists its different n-grams once, in
+order and cut into ranges; a range adds up the lists of all shards and answers each with the
+counts of its n-grams; the shard makes the same list again and scores its texts.
 
 A text without words has no score (NULL).  Without target texts the target model has no
 counts, only the uniform share.  Repeated rows are counted and scored as often as they occur.
@@ -20,32 +21,36 @@ counts, only the uniform share.  Repeated rows are counted and scored as often a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.components import checkpointed
 from tidewater.llm.textblocks import TextBlock, blocks, lower_ascii, mix64
 from tidewater.session import ship_package
 
+VOCABULARY = 1 << 20
 #: Weight of the shorter context, in occurrences: a word seen this often counts half.
 BACKOFF = 4.0
 SHARD_BYTES = 1 << 24
 FOLDS = 2
+#: Shards that rows with one key are spread over, by their text.
+SPREAD = 8
 #: The n-gram that stands before the first word of a text.
 START = np.uint64(0)
-_PAIR = np.uint64(1)
+_ODD = np.uint64(1)
 
 
 def _grams(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash of each word (even), of the word before it, of both as a pair (odd), and each row's first word."""
     starts, ends = block.words()
     first = block.per_row(starts)
-    word = (block.hashes(starts, ends, lower_ascii(block.data)) | _PAIR) + _PAIR
+    word = (block.hashes(starts, ends, lower_ascii(block.data)) | _ODD) + _ODD
     before = np.concatenate([[START], word[:-1]])[: len(word)]
     before[first[:-1][first[:-1] < first[1:]]] = START
-    return word, before, mix64(before * np.uint64(3) + word) | _PAIR, first
+    return word, before, mix64(before * np.uint64(3) + word) | _ODD, first
 
 
 def _tally(grams: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,126 +61,119 @@ def _tally(grams: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return grams[begin], np.add.reduceat(weights[order], begin) if len(begin) else weights[:0]
 
 
-def _range_of(grams: np.ndarray, ranges: int) -> np.ndarray:
-    return ((mix64(grams) >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-
-
-def _lists(texts: DataFrame, ranges: int) -> DataFrame:
-    """For each shard and range, the different n-grams and how often both models see them."""
+def _shard_list(texts: pa.Table, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams of a shard in order, and how often both models see them.
 
-    def listed(key: tuple, rows: pa.Table) -> pa.Table:
-        parts = []
-        for piece, block in blocks(rows.to_batches(), "text"):
-            word, _, pair, first = _grams(block)
-            in_target = piece.column("in_target").to_numpy()
-            target, opened = np.repeat(in_target, np.diff(first)), in_target[np.diff(first) > 0]
-            seen = np.concatenate([target, target, opened])
-            parts.append(_tally(np.concatenate([word, pair, np.full(len(opened), START)]), np.column_stack([seen, np.ones_like(seen)])))
-        grams, counts = _tally(*(np.concatenate(x) for x in zip(*parts, strict=True)))
-        place = _range_of(grams, ranges)
-        order = np.argsort(place, kind="stable")
-        grams, counts, place = grams[order], counts[order], place[order]
+    ``targets`` says which rows are examples of the target.
+    """
+    parts, row = [(np.zeros(0, np.uint64), np.zeros((0, 2), np.int32))], 0
+    for _, block in blocks(texts.to_batches(), "text"):
+        word, _, pair, first = _grams(block)
+        mine, row = targets[row : row + block.rows].astype(np.int32), row + block.rows
+        n = np.diff(first)
+        each, opened = np.repeat(mine, n), mine[n > 0]
+        seen = np.concatenate([each, each, opened])
+        parts.append(_tally(np.concatenate([word, pair, np.full(len(opened), START)]), np.column_stack([seen, np.ones_like(seen)])))
+    return _tally(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+
+
+def _lists(texts: DataFrame, targets: DataFrame, ranges: int) -> DataFrame:
+    """For each shard and range of hashes, the shard's n-grams and their counts."""
+
+    def listed(key: tuple, rows: pa.Table, wanted: pa.Table) -> pa.Table:
+        grams, counts = _shard_list(rows, np.isin(rows.column("key_hash").to_numpy(), wanted.column("key_hash").to_numpy())) if rows.num_rows else ([], [])
+        place = ((np.asarray(grams, np.uint64) >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
         used, begin = np.unique(place, return_index=True)
-        ends = np.append(begin[1:], len(grams))
-        spans = list(zip(begin.tolist(), ends.tolist(), strict=True))
-        shard = key[0].as_py()
-        return pa.table(
-            {
-                "range": pa.array(used.astype(np.int64)),
-                "shard": pa.array([shard] * len(spans), pa.int64()),
-                "grams": pa.array([grams[a:b].tobytes() for a, b in spans], pa.binary()),
-                "counts": pa.array([counts[a:b].astype(np.int32).tobytes() for a, b in spans], pa.binary()),
-            }
-        )
+        spans = list(zip(begin.tolist(), [*begin[1:].tolist(), len(grams)], strict=False))
+        values = [
+            pa.array(used.astype(np.int64)),
+            pa.array([key[0].as_py()] * len(spans), pa.int64()),
+            pa.array([grams[a:b].tobytes() for a, b in spans], pa.binary()),
+            pa.array([counts[a:b].astype(np.int32).tobytes("F") for a, b in spans], pa.binary()),
+        ]
+        return pa.table(values, names=["range", "shard", "grams", "counts"])
 
-    return texts.groupBy("shard").applyInArrow(listed, "range long, shard long, grams binary, counts binary")
+    together = texts.groupBy("shard").cogroup(targets.groupBy("shard"))
+    return together.applyInArrow(listed, "range long, shard long, grams binary, counts binary")
 
 
 def _answers(lists: DataFrame) -> DataFrame:
-    """For each list, the n-grams that the other fold has too, with its counts.
-
-    Each range also reports its part of the model sizes: the words that it holds for each
-    fold and model, and how many different words it has.
-    """
+    """For each list, the counts that its n-grams have in the other fold, in the list's order."""
 
     def answered(key: tuple, rows: pa.Table) -> pa.Table:
         grams = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("grams")]
-        counts = [np.frombuffer(x.as_buffer(), np.int32).reshape(-1, 2).astype(np.int64) for x in rows.column("counts")]
-        fold = rows.column("shard").to_numpy() % FOLDS
-        sums = []
-        for f in range(FOLDS):
-            other = [i for i in range(len(grams)) if fold[i] != f]
-            sums.append(_tally(np.concatenate([grams[i] for i in other] or [grams[0][:0]]), np.concatenate([counts[i] for i in other] or [counts[0][:0]])))
-        size = []
-        for known, seen in sums:
-            size += seen[(known != START) & (known & _PAIR == 0)].sum(0).tolist()
-        every = np.unique(np.concatenate([known for known, _ in sums]))
-        size.append(int(((every != START) & (every & _PAIR == 0)).sum()))
-        found = []
-        for f, own in zip(fold, grams, strict=True):
-            known, seen = sums[f]
-            at = np.minimum(np.searchsorted(known, own), max(len(known) - 1, 0))
-            hit = known[at] == own if len(known) else np.zeros(len(own), bool)
-            found.append((own[hit].tobytes(), seen[at[hit]].astype(np.float32).tobytes()))
-        return pa.table(
-            {
-                "shard": rows.column("shard").cast(pa.int64()),
-                "grams": pa.array([g for g, _ in found], pa.binary()),
-                "counts": pa.array([c for _, c in found], pa.binary()),
-                # Once for each range, with its first list.
-                "size": pa.array([size] + [None] * (len(found) - 1), pa.list_(pa.int64())),
-            }
-        )
-
-    return lists.groupBy("range").applyInArrow(answered, "shard long, grams binary, counts binary, size array<long>")
-
-
-def _losses(seen: np.ndarray, alone: np.ndarray, context: np.ndarray, total: float, vocabulary: int) -> np.ndarray:
+        counts = [np.frombuffer(x.as_buffer(), np.int32).reshape(2, -1).T.astype(np.int64) for x in rows.column("counts")]
+        folds = rows.column("shard").to_numpy() % FOLDS
+        found: list[bytes] = [b""] * len(grams)
+        for fold in range(FOLDS):
+            others = np.flatnonzero(folds != fold)
+            known = np.concatenate([np.zeros(0, np.uint64), *(grams[i] for i in others)])
+            known, seen = _tally(known, np.concatenate([np.zeros((0, 2), np.int64), *(counts[i] for i in others)]))
+            known, seen = np.append(known, ~START), np.append(seen, [[0, 0]], axis=0)
+            for i in np.flatnonzero(folds == fold):
+                at = np.searchsorted(known, grams[i])
+                found[i] = np.where((known[at] == grams[i])[:, None], seen[at], 0).astype(np.float32).tobytes("F")
+        return pa.table([rows.column("shard"), rows.column("range"), pa.array(found, pa.binary())], names=["shard", "range", "counts"])
+
+    return lists.groupBy("range").applyInArrow(answered, "shard long, range long, counts binary")
+
+
+def _sizes(rows: DataFrame, wanted: DataFrame) -> tuple[int, list[list[int]]]:
+    """Bytes of all texts, and for each fold the words outside it: of the target, of all."""
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, block in blocks(batches, "text"):
+            values = [piece.column("key_hash"), piece.column("fold"), np.diff(block.per_row(block.words()[0])), np.diff(block.offsets)]
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], names=["key_hash", "fold", "words", "bytes"])
+
+    lengths = rows.select("key_hash", "fold", "text").mapInArrow(measured, "key_hash long, fold long, words long, bytes long")
+    both = lengths.join(wanted.withColumn("in_target", F.lit(1)), "key_hash", "left").groupBy("fold")
+    found = both.agg(F.sum(F.when(F.col("in_target") == 1, F.col("words"))).alias("target"), F.sum("words").alias("all"), F.sum("bytes").alias("bytes")).collect()
+    outside = [[sum(r[c] or 0 for r in found if r["fold"] != fold) for c in ("target", "all")] for fold in range(FOLDS)]
+    return sum(r["bytes"] for r in found), outside
+
+
+def _losses(seen: np.ndarray, alone: np.ndarray, context: np.ndarray, total: float) -> np.ndarray:
     """Negative log probability of words, from the counts of the pair, the word and the word before."""
-    share = (alone + 1) / (total + vocabulary)
-    return -np.log((seen + BACKOFF * share) / (np.maximum(context, seen) + BACKOFF))
+    share = (alone + 1) / (total + VOCABULARY)
+    return -np.log((seen + BACKOFF * share) / (context + BACKOFF))
 
 
-def score(docs: DataFrame, in_target: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
+def score(docs: DataFrame, targets: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key``, ``n_words``, both losses per word and their difference for every row.
 
-    ``in_target`` says which rows are examples of the target; NULL means no.
+    ``targets`` holds the keys of the rows that are examples of the target; other columns,
+    repeated keys, NULL and keys without a row mean nothing.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(in_target, F.lit(False)).cast("long").alias("in_target"))
-    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    fold = F.pmod(F.xxhash64(key, F.lit("fold")), F.lit(FOLDS))
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key).alias("key_hash"), fold.alias("fold"))
+    wanted = targets.where(F.col(key).isNotNull()).select(F.xxhash64(F.col(key).cast(docs.schema[key].dataType)).alias("key_hash"), fold.alias("fold")).distinct()
+    total, outside = _sizes(rows, wanted.select("key_hash"))
     shards = total // (SHARD_BYTES * FOLDS) + 1
-    fold = F.pmod(F.xxhash64("key", F.lit("fold")), F.lit(FOLDS))
-    shard = F.pmod(F.xxhash64("key", "text"), F.lit(shards)) * FOLDS + fold
-    texts = rows.withColumn("shard", shard)
-
-    answers = checkpointed(_answers(_lists(texts.select("shard", "text", "in_target"), shards * FOLDS)))
-    sizes = answers.agg(*[F.sum(F.get("size", F.lit(i))) for i in range(2 * FOLDS + 1)]).first()
-    sizes = [x or 0 for x in sizes]
-    vocabulary = max(sizes[-1], 1)
-    measures = ["target_loss", "background_loss", "loss_difference"]
 
-    def compare(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        own = sizes[2 * (key[0].as_py() % FOLDS) :][:2]
-        smaller = min(own)
-        known = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in right.column("grams")] or [np.zeros(0, np.uint64)])
-        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.float32).reshape(-1, 2).astype(float) for x in right.column("counts")] or [np.zeros((0, 2))])
-        order = np.argsort(known)
-        known, counts = np.append(known[order], np.uint64(2**64 - 1)), np.append(counts[order], np.zeros((1, 2)), axis=0)
+    def shard(part: Column) -> Column:
+        return (F.pmod(F.col("key_hash") + part, F.lit(shards)) * FOLDS + F.col("fold")).alias("shard")
 
-        def look_up(grams: np.ndarray) -> np.ndarray:
-            at = np.searchsorted(known, grams)
-            return np.where((known[at] == grams)[:, None], counts[at], 0)
+    texts = rows.select(shard(F.pmod(F.xxhash64("text"), F.lit(SPREAD))), "key_hash", "key", "text")
+    wanted = wanted.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))).select(shard(F.col("part")), "key_hash").distinct()
+    answers = _answers(_lists(texts, wanted, shards * FOLDS))
+    measures = ["target_loss", "background_loss", "loss_difference"]
 
+    def compare(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        known, _ = _shard_list(left, np.zeros(left.num_rows, bool))
+        parts = [np.frombuffer(x.as_buffer(), np.float32).reshape(2, -1) for x in right.sort_by("range").column("counts")]
+        counts = np.concatenate([np.zeros((2, 0), np.float32), *parts], axis=1)
+        sizes = outside[key[0].as_py() % FOLDS]
         done = []
         for piece, block in blocks(left.to_batches(), "text"):
             word, before, pair, first = _grams(block)
             n = np.diff(first)
-            seen, alone, context = look_up(pair), look_up(word), look_up(before)
+            at = [np.searchsorted(known, x) for x in (pair, word, before)]
             mean = []
-            for m in range(2):
-                scale = smaller / max(own[m], 1)
-                loss = _losses(seen[:, m] * scale, alone[:, m] * scale, context[:, m] * scale, own[m] * scale, vocabulary)
+            for size, seen in zip(sizes, counts, strict=True):
+                scale = min(sizes) / max(size, 1)
+                loss = _losses(*(seen[x] * np.float64(scale) for x in at), size * scale)
                 sums = np.concatenate([[0.0], np.cumsum(loss)])
                 mean.append((sums[first[1:]] - sums[first[:-1]]) / np.maximum(n, 1))
             values = [pa.array(x, mask=n == 0) for x in (*mean, mean[0] - mean[1])]
@@ -185,6 +183,5 @@ def score(docs: DataFrame, in_target: Column, text: str = "text", key: str = "do
     schema = rows.select("key").schema.add("n_words", "long")
     for name in measures:
         schema = schema.add(name, "double")
-    asked = texts.select("shard", "key", "text").groupBy("shard")
-    scored = asked.cogroup(answers.select("shard", "grams", "counts").groupBy("shard")).applyInArrow(compare, schema)
+    scored = texts.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(compare, schema)
     return scored.withColumnRenamed("key", key)

@@ -82,9 +82,8 @@ def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much closer each document is to the documents labelled good than to the corpus."""
-    good = _table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("good")).distinct()
-    docs = _table(spark, tables_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
-    return domain_scoring.score(docs, F.col("good"))
+    good = _table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0")
+    return domain_scoring.score(_table(spark, tables_dir, "documents"), good)
 
 
 def document_segmentations(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
