@@ -53,6 +53,16 @@ def _grams(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return word, before, mix64(before * np.uint64(3) + word) | _ODD, first
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers with their bytes of equal weight together, where compression finds long runs."""
+    return values.reshape(-1, 1).view(np.uint8).T.tobytes()
+
+
+def _unpacked(packed: pa.Scalar, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed.as_buffer(), np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
+
+
 def _tally(grams: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different n-grams in order, with the sum of each one's weights (a column per model)."""
     order = np.argsort(grams)
@@ -88,8 +98,8 @@ def _lists(texts: DataFrame, targets: DataFrame, ranges: int) -> DataFrame:
         values = [
             pa.array(used.astype(np.int64)),
             pa.array([key[0].as_py()] * len(spans), pa.int64()),
-            pa.array([grams[a:b].tobytes() for a, b in spans], pa.binary()),
-            pa.array([counts[a:b].astype(np.int32).tobytes("F") for a, b in spans], pa.binary()),
+            pa.array([_packed(grams[a:b]) for a, b in spans], pa.binary()),
+            pa.array([_packed(counts[a:b].T.astype(np.int64, "C")) for a, b in spans], pa.binary()),
         ]
         return pa.table(values, names=["range", "shard", "grams", "counts"])
 
@@ -101,8 +111,8 @@ def _answers(lists: DataFrame) -> DataFrame:
     """For each list, the counts that its n-grams have in the other fold, in the list's order."""
 
     def answered(key: tuple, rows: pa.Table) -> pa.Table:
-        grams = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("grams")]
-        counts = [np.frombuffer(x.as_buffer(), np.int32).reshape(2, -1).T.astype(np.int64) for x in rows.column("counts")]
+        grams = [_unpacked(x, np.uint64) for x in rows.column("grams")]
+        counts = [_unpacked(x, np.int64).reshape(2, -1).T for x in rows.column("counts")]
         folds = rows.column("shard").to_numpy() % FOLDS
         found: list[bytes] = [b""] * len(grams)
         for fold in range(FOLDS):
@@ -112,7 +122,7 @@ def _answers(lists: DataFrame) -> DataFrame:
             known, seen = np.append(known, ~START), np.append(seen, [[0, 0]], axis=0)
             for i in np.flatnonzero(folds == fold):
                 at = np.searchsorted(known, grams[i])
-                found[i] = np.where((known[at] == grams[i])[:, None], seen[at], 0).astype(np.float32).tobytes("F")
+                found[i] = _packed(np.where(known[at] == grams[i], seen[at].T, 0))
         return pa.table([rows.column("shard"), rows.column("range"), pa.array(found, pa.binary())], names=["shard", "range", "counts"])
 
     return lists.groupBy("range").applyInArrow(answered, "shard long, range long, counts binary")
@@ -162,8 +172,8 @@ def score(docs: DataFrame, targets: DataFrame, text: str = "text", key: str = "d
 
     def compare(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         known, _ = _shard_list(left, np.zeros(left.num_rows, bool))
-        parts = [np.frombuffer(x.as_buffer(), np.float32).reshape(2, -1) for x in right.sort_by("range").column("counts")]
-        counts = np.concatenate([np.zeros((2, 0), np.float32), *parts], axis=1)
+        parts = [_unpacked(x, np.int64).reshape(2, -1) for x in right.sort_by("range").column("counts")]
+        counts = np.concatenate([np.zeros((2, 0), np.int64), *parts], axis=1)
         sizes = outside[key[0].as_py() % FOLDS]
         done = []
         for piece, block in blocks(left.to_batches(), "text"):
