@@ -196,7 +196,7 @@ def test_type2_load_rewrites_only_touched_partitions(spark):
     load_file(wh, "s", "t", df(spark, base), 2, ["k"], ["p"], load_date=D1)
     before = _files(spark, wh, "t")
     changed = [(k, "w" if p == "c" else v, p) for k, v, p in base]
-    outcome = load_file(wh, "s", "t", df(spark, changed), 2, ["k"], ["p"], load_date=D2, scoped_publish_min_bytes=0)
+    outcome = load_file(wh, "s", "t", df(spark, changed), 2, ["k"], ["p"], load_date=D2)
     after = _files(spark, wh, "t")
     untouched = {f for f in before if "/p=c/" not in f}
     assert untouched <= after
@@ -204,14 +204,14 @@ def test_type2_load_rewrites_only_touched_partitions(spark):
     rows = sorted((r.k, r.v, r.end_date) for r in wh.read("s", "t").collect())
     assert len(rows) == 7 and ("2", "v", dt.date(2024, 1, 31)) in rows and ("2", "w", HIGH_DATE) in rows
     # Reloading the same file touches nothing.
-    load_file(wh, "s", "t", df(spark, changed), 2, ["k"], ["p"], load_date=D2, scoped_publish_min_bytes=0)
+    load_file(wh, "s", "t", df(spark, changed), 2, ["k"], ["p"], load_date=D2)
     assert _files(spark, wh, "t") == after
 
 
 def test_delta_upsert_moving_the_only_row_of_a_partition(spark):
     wh = Warehouse.scratch(spark, "edge-move-delta")
     load_file(wh, "s", "t", df(spark, [("1", "x", "a"), ("2", "y", "b")]), 1, ["k"], ["p"])
-    load_file(wh, "s", "t", df(spark, [("1", "x", "b")]), 1, ["k"], ["p"], missing="keep", scoped_publish_min_bytes=0)
+    load_file(wh, "s", "t", df(spark, [("1", "x", "b")]), 1, ["k"], ["p"], missing="keep")
     assert sorted((r.k, r.p) for r in wh.read("s", "t").collect()) == [("1", "b"), ("2", "b")]
     parts = {r.partition for r in spark.sql(f"SHOW PARTITIONS {wh.ident('s', 't')}").collect()}
     assert parts == {"p=b"}
@@ -231,7 +231,7 @@ def test_stopped_partition_publish_is_recovered_from_its_stage(spark):
     stage = new_scratch_dir(spark, "edge-stage")
     with pytest.raises(RunStopped):
         load_file(wh, "s", "t", df(spark, changed), 2, ["k"], ["p"], load_date=D2, stage=stage,
-                  after_stage=lambda: True, scoped_publish_min_bytes=0)
+                  after_stage=lambda: True)
     assert path_exists(spark, stage + "/partitions.ok")
     wh.publish_partitions("s", "t", stage + "/partitions")
     assert rows_of_spark(wh.read("s", "t")) == rows_of_spark(expected.read("s", "t"))

@@ -23,15 +23,10 @@ def test_quality_job_matches_duckdb_sql(spark, job, query, scale):
     assert_same_rows(job(spark, d), duck(d), query)
 
 
-def test_distinct_key_estimates_within_bounds(spark, sf001):
+def test_distinct_keys_are_counted_exactly(spark, sf001):
     con = duck(sf001)
     exact = dict(con.execute(
         "SELECT file_name, count(DISTINCT policyID) FROM policy_rows GROUP BY 1 UNION ALL "
         "SELECT file_name, count(DISTINCT id) FROM person_rows GROUP BY 1").fetchall())
     got = {r.file_name: r.est_distinct_keys for r in qj.approx_distinct_keys_per_file(spark, sf001).collect()}
-    assert set(got) == set(exact)
-    for f, n in exact.items():
-        if n < 1000:
-            assert got[f] == n
-        else:
-            assert abs(got[f] - n) <= 0.02 * n
+    assert got == exact

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.digest import HIGH_DATE, digest, key_struct
+from tidewater.functions.digest import digest, key_struct
 
 
 class DuplicateKeyError(ValueError):
@@ -94,23 +94,15 @@ def digest_mismatches(history: DataFrame, keys: Sequence[str], tracked: Sequence
     )
 
 
-def distinct_key_estimates(rows: DataFrame, key: str, exact_below: int = 2000, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct non-NULL keys per ``file_name``.
+def distinct_key_counts(rows: DataFrame, key: str) -> DataFrame:
+    """Number of distinct non-NULL keys per ``file_name``, compared as strings.
 
-    Large files get a HyperLogLog++ estimate (relative standard deviation
-    ``rsd``); files whose estimate is below ``exact_below`` are counted exactly, so
-    small files never carry sketch error.  Returns ``file_name``,
-    ``est_distinct_keys`` (double).
+    Keys are made distinct within the scanning tasks first and then spread by file
+    and key, so a large file is counted by many tasks.  Returns ``file_name``,
+    ``est_distinct_keys`` (double; 0 for a file whose keys are all NULL).
     """
-    keyed = rows.where(F.col(key).isNotNull()).select("file_name", F.col(key).cast("string").alias("_key"))
-    est = keyed.groupBy("file_name").agg(F.approx_count_distinct("_key", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("file_name")
-    exact = (
-        keyed.join(small, "file_name", "left_semi")
-        .groupBy("file_name").agg(F.count_distinct("_key").alias("_exact"))
-    )
-    return est.join(exact, "file_name", "left").select(
-        "file_name", F.coalesce("_exact", "_est").cast("double").alias("est_distinct_keys"))
+    return rows.groupBy("file_name").agg(
+        F.count_distinct(F.col(key).cast("string")).cast("double").alias("est_distinct_keys"))
 
 
 def snapshot_comparison(rows: DataFrame, key: str, data_columns: Sequence[str], file_order: DataFrame) -> DataFrame:
@@ -154,7 +146,3 @@ def snapshot_comparison(rows: DataFrame, key: str, data_columns: Sequence[str],
         counted.join(names, ["kind", "pair"]).join(prev_names, ["kind", "pair"])
         .select("file_name", "previous_file", "n_new", "n_changed", "n_same", "n_missing", "n_ambiguous")
     )
-
-
-def open_version_filter():
-    return F.col("end_date") == F.lit(HIGH_DATE)

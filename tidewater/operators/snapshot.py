@@ -42,9 +42,3 @@ def clean_snapshot(df: DataFrame, keys: Sequence[str], columns: Sequence[str] |
     rows = per_key.where(F.col("_lo") == F.col("_hi")).select(KEY, "_lo.*")
     ambiguous = per_key.where(F.col("_lo") != F.col("_hi")).select(KEY)
     return CleanSnapshot(rows=rows, ambiguous=ambiguous, columns=columns)
-
-
-def distinct_clean_rows(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-    """The clean rows of a snapshot as plain columns (no key struct)."""
-    snap = clean_snapshot(df, keys, columns)
-    return snap.rows.drop(KEY)

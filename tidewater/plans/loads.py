@@ -26,9 +26,6 @@ from tidewater.sources.tables import Warehouse
 log = logging.getLogger(__name__)
 
 TRACKED_PROPERTY = "tidewater.tracked_columns"
-# Below this stored size a load replaces the whole table rather than finding and
-# rewriting only the partitions it changes.
-SCOPED_PUBLISH_MIN_BYTES = 256 * 1024 * 1024
 
 
 class RunStopped(RuntimeError):
@@ -71,7 +68,6 @@ def load_file(
     on_quarantine=None,
     protected: DataFrame | None = None,
     after_stage=None,
-    scoped_publish_min_bytes: int = SCOPED_PUBLISH_MIN_BYTES,
 ) -> LoadOutcome:
     """Merge one source file into ``schema.table`` and publish the result.
 
@@ -80,10 +76,8 @@ def load_file(
     ``on_quarantine`` receives the refused source rows before the table is
     replaced (they are computed from the stored table, which the publish changes).
     ``stage`` names a durable staging folder that is kept after publishing, so an
-    interrupted run can redo the publish.  Stored tables of at least
-    ``scoped_publish_min_bytes`` rewrite only the partitions the load changes
-    (finding them costs one more pass over the merge); smaller ones are replaced
-    whole.
+    interrupted run can redo the publish.  Type 2 loads and Type 1 delta loads of
+    a partitioned table rewrite only the partitions they change.
     """
     keys = list(keys)
     partitions = list(partitions)
@@ -127,9 +121,7 @@ def load_file(
 
         own_stage = stage is None
         stage = stage or new_scratch_dir(warehouse.spark, "stage")
-        scoped = (merge.touched is not None and target is not None
-                  and warehouse.size_in_bytes(schema, table) >= scoped_publish_min_bytes)
-        if scoped:
+        if merge.touched is not None and target is not None:
             warehouse.replace_partitions(schema, table, merge.table, merge.touched, stage, stop_here)
         else:
             st = warehouse.write_stage(schema, table, merge.table, f"{stage}/table")

@@ -53,6 +53,6 @@ def snapshot_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_keys_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct business keys per source file (exact for small files)."""
+    """Distinct business keys per source file (exact counts)."""
     return _per_kind(spark, tables_dir,
-                     lambda rows, key, cols, _: quality.distinct_key_estimates(rows, key))
+                     lambda rows, key, cols, _: quality.distinct_key_counts(rows, key))

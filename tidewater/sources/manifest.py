@@ -11,9 +11,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.sources.delimited import read_delimited
+
+MANIFEST_TYPES = {
+    "file_id": "bigint", "file_name": "string", "scd_type": "int", "schema": "string", "target_table": "string",
+    "primary_key": "string", "partition_column": "string", "delimiter": "string",
+}
 
 _TRIM = r"(?U)^\s+|\s+$"
 
@@ -29,6 +35,18 @@ def base_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """A manifest kept as a CSV file with a header, with typed columns.
+
+    ``delimiter`` may be missing; ``\\t`` written out stands for a tab.  A
+    ``file_id`` or ``scd_type`` that is no number is NULL, which the checks report."""
+    raw = read_delimited(spark, path)
+    if "delimiter" not in raw.columns:
+        raw = raw.withColumn("delimiter", F.lit(None).cast("string"))
+    typed = raw.select(*[F.col(c).try_cast(t).alias(c) for c, t in MANIFEST_TYPES.items()])
+    return typed.withColumn("delimiter", F.when(F.col("delimiter") == r"\t", "\t").otherwise(F.col("delimiter")))
+
+
 def load_specs(manifest: DataFrame) -> DataFrame:
     """One spec per file name (lowest file_id wins), lists split and trimmed."""
     winner = manifest.groupBy("file_name").agg(F.min(F.struct(
@@ -92,6 +110,7 @@ class LoadSpec:
     partitions: list[str]
     delimiter: str
     business_date: object
+    path: str | None = None
 
     @property
     def target(self) -> str:
@@ -117,7 +136,7 @@ def specs_for_run(routed: DataFrame) -> tuple[list[LoadSpec], list]:
         if not r.key_columns:
             bad.append(f"{r.file_name}: no key columns")
         specs.append(LoadSpec(r.arrival_id, r.file_name, r.scd_type, r.schema, r.target_table,
-                              list(r.key_columns), list(r.partition_columns), r.delimiter, r.business_date))
+                              list(r.key_columns), list(r.partition_columns), r.delimiter, r.business_date, r.path))
     if bad:
         raise ManifestError("invalid load specs: " + "; ".join(bad))
     return specs, unlisted

@@ -178,11 +178,6 @@ class Warehouse:
         with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
             self._conform(schema, table, staged).write.insertInto(self.ident(schema, table), overwrite=True)
 
-    def size_in_bytes(self, schema: str, table: str) -> int:
-        """Stored size of a table from Spark's plan statistics (no data read)."""
-        plan = self.read(schema, table)._jdf.queryExecution().optimizedPlan()
-        return int(str(plan.stats().sizeInBytes()))
-
     def existing_partitions(self, schema: str, table: str) -> list[tuple]:
         """Partition values present in the table (catalog metadata)."""
         parts = self.partitions(schema, table)
