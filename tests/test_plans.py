@@ -40,3 +40,29 @@ def test_redaction_plan_has_no_python_and_no_shuffle(spark, sf001):
     plan = _plan(notes.select("note_id", red.redact(F.col("text"), compiled).alias("r")))
     assert "Python" not in plan
     assert "Exchange" not in plan
+
+
+def test_as_of_lookup_splits_a_frequent_key(spark):
+    from pyspark.sql import functions as F
+
+    from tidewater.operators.history import attach_version_as_of
+    from tidewater.sources.tables import session_conf
+
+    day = F.lit("2024-01-05").cast("date")
+    key = F.when(F.col("id") % 2 == 0, 7).when(F.col("id") % 101 == 0, None).otherwise(F.col("id") % 500)
+    events = spark.range(0, 60000, 1, 8).select("id", key.alias("person"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    history = spark.range(500).select(
+        F.when(F.col("id") > 0, F.col("id")).alias("person_id"), F.lit("2024-01-01").cast("date").alias("start_date"),
+        F.lit("9999-12-31").cast("date").alias("end_date"), F.lit("h").alias("recordhash"))
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), \
+            session_conf(spark, "spark.sql.adaptive.autoBroadcastJoinThreshold", "-1"), \
+            session_conf(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"), \
+            session_conf(spark, "spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2"), \
+            session_conf(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k"):
+        out = attach_version_as_of(events, history, "person", day, "person_id", ["recordhash"])
+        rows = out.collect()
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan
+    assert len(rows) == 60000
+    assert all(r["_version"] is None for r in rows if r["person"] is None)
+    assert sum(r["_version"] is not None for r in rows if r["person"] == 7) >= 30000

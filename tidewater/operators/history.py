@@ -96,16 +96,19 @@ def attach_version_as_of(
     History is first folded to one row per key holding its versions (bounded by
     the number of loads); events then join it on the key alone, and the version is
     picked inside each row, so events are shuffled once and never regrouped.
-    Events of a very frequent key are split by adaptive skew handling.
+    The join compares the key inside a struct, which gives the folded history an
+    exchange of its own: adaptive execution can then split a very frequent key, which
+    it cannot do next to an aggregation already partitioned on the join key.
     Adds ``_version`` (struct with ``start_date`` and ``columns``; NULL if none).
     """
     fields = [F.col(c) for c in columns]
-    folded = history.groupBy(F.col(key).alias("_hk")).agg(
+    # Structs of NULL are equal; events without a key must not find a version.
+    folded = history.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hk")).agg(
         F.collect_list(F.struct(
             _latest_first(F.col("start_date"), F.col("recordhash")).alias("_o"),
             F.col("start_date"), F.col("end_date"), *fields)).alias("_versions"))
     joined = events.withColumn("_day", event_day).join(
-        folded, events[event_key] == folded["_hk"], "left")
+        folded, F.struct(events[event_key].alias("k")) == F.struct(folded["_hk"].alias("k")), "left")
     valid = F.filter(F.col("_versions"), lambda v: (v["start_date"] <= F.col("_day")) & (F.col("_day") <= v["end_date"]))
     return joined.withColumn("_version", F.array_min(valid)).drop("_hk", "_versions", "_day")
 
