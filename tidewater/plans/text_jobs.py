@@ -24,6 +24,13 @@ def distinct_notes(notes: DataFrame) -> DataFrame:
     return notes.repartition(shuffle_width(notes), "note_id").dropDuplicates(["note_id"])
 
 
+def _per_note(notes: DataFrame, *values) -> DataFrame:
+    """One row per note_id with values found in its text.  They are computed where the
+    note is read, so that only they, not the texts, are shuffled to drop repeated
+    deliveries."""
+    return spread(notes).select("note_id", *values).dropDuplicates(["note_id"])
+
+
 def dedupe_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The notes feed with repeated deliveries collapsed to one row per note."""
     return distinct_notes(table(spark, tables_dir, "notes")).select(*NOTE_COLUMNS)
@@ -84,9 +91,9 @@ def tag_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.select("note_id", F.col("pos").cast("int").alias("pos"), "t.text", "t.ws", "t.label", "t.iob")
 
 
-def _note_mentions(spark, tables_dir, compiled, columns=("note_id",)):
-    notes = distinct_notes(table(spark, tables_dir, "notes").select(*columns, "text"))
-    return notes.select(*columns, F.explode(red.mentions(F.col("text"), compiled)).alias("m"))
+def _note_mentions(spark, tables_dir, compiled):
+    notes = _per_note(table(spark, tables_dir, "notes"), red.mentions(F.col("text"), compiled).alias("ms"))
+    return notes.select("note_id", F.explode("ms").alias("m"))
 
 
 def _mentions_by_join(spark, tables_dir) -> DataFrame:
@@ -150,12 +157,11 @@ def person_entity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     Grouping by person combines partially before the shuffle, so a person with a
     large share of the notes does not overload one task."""
     compiled = _dictionary(spark, tables_dir)
-    notes = distinct_notes(table(spark, tables_dir, "notes").select("note_id", "person_id", "text")) \
-        .where(F.col("person_id").isNotNull())
+    notes = table(spark, tables_dir, "notes").where(F.col("person_id").isNotNull())
     ms = red.mentions(F.col("text"), compiled)
     classes = [("PERSON", "n_person"), ("ORG", "n_org"), ("NORP", "n_norp"), ("GPE", "n_gpe"),
                ("LANGUAGE", "n_language")]
-    per_note = notes.select("person_id", *[_matches_of(ms, c).alias(n) for c, n in classes])
+    per_note = _per_note(notes, "person_id", *[_matches_of(ms, c).alias(n) for c, n in classes])
     return per_note.groupBy("person_id").agg(
         F.count(F.lit(1)).alias("n_notes"), *[F.sum(n).cast("bigint").alias(n) for _, n in classes])
 
@@ -163,7 +169,6 @@ def person_entity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redaction_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per language: notes, notes changed by redaction, placeholders per class."""
     compiled = _dictionary(spark, tables_dir)
-    notes = distinct_notes(table(spark, tables_dir, "notes").select("note_id", "lang", "text"))
     ms = red.mentions(F.col("text"), compiled)
 
     def count_of(label, per_token):
@@ -172,8 +177,8 @@ def redaction_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame
             return F.aggregate(picked, F.lit(0).cast("bigint"), lambda a, m: a + m["n_tokens"])
         return F.greatest(F.size(picked), F.lit(0)).cast("bigint")
 
-    per_note = notes.select(
-        "lang",
+    per_note = _per_note(
+        table(spark, tables_dir, "notes"), "lang",
         (F.coalesce(red.redact(F.col("text"), compiled) != F.col("text"), F.lit(False))).alias("_changed"),
         F.coalesce(count_of("PERSON", False), F.lit(0)).alias("_p"),
         *[F.coalesce(count_of(c, True), F.lit(0)).alias(f"_{c}") for c in ("ORG", "NORP", "GPE", "LANGUAGE")],
