@@ -48,6 +48,12 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert got == expected
 
 
+def test_near_duplicates_among_thousands_of_short_texts(spark):
+    rows = [(i, f"title {i // 2}") for i in range(5000)]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in found} == {(i, 1, i - i % 2) for i in range(5000)}
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = ngram_join.keep_first_of_each(docs)
     assert kept.columns == docs.columns
