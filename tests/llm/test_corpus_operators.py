@@ -90,6 +90,15 @@ def test_repeated_lines_leave_one(spark):
     assert [got[i]["text"] for i in (5, 6, 7)] == ["", "short", "short"]
 
 
+def test_lines_unlike_the_first_of_their_band_are_linked(spark, monkeypatch):
+    words = prose(12, 40).split()
+    other = [" ".join([*words[:20], *prose(seed, 20).split()]) for seed in (13, 14)]
+    rows = list(enumerate([" ".join(words), other[0], f"{other[0]} more", other[1], f"{other[1]} more", prose(15, 40)]))
+    monkeypatch.setattr(line_dedup, "_signatures", lambda lines: lines.select("line_id", F.lit(0).alias("band")))
+    links = line_dedup.similar_lines(spark.createDataFrame(rows, "line_id long, line string"))
+    assert {(r["a"], r["b"]) for r in links.collect()} == {(1, 2), (3, 4)}
+
+
 def test_block_decisions_follow_declared_aliases(spark):
     rules = [url_filter.UrlRule("net", "/", "block"), url_filter.UrlRule("good.net", "/en/", "allow")]
     canonical = '<link rel="canonical" href="{}">'
