@@ -83,11 +83,11 @@ def test_packing_keeps_every_byte_and_every_constraint(docs):
 def test_repeated_lines_leave_one(spark):
     line = prose(7, 30)
     changed = line.replace(line.split()[9], "other1")
-    rows = [(1, f"{line}\n{prose(8, 30)}"), (2, f"{prose(9, 30)}\n\n{changed}"), (3, line), (4, None), (5, ""), (6, "short"), (7, "short")]
+    rows = [(1, f"{line}\n{prose(8, 30)}"), (2, f"{prose(9, 30)}\n\n{changed}"), (3, line), (4, None), (5, ""), (6, "short"), (7, " Short\n--"), (8, "--"), (9, "shorts")]
     got = {r["doc_id"]: r for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[1]["text"] == rows[0][1] and got[2]["text"] == f"{prose(9, 30)}\n"
     assert not got[3]["has_text_left"] and got[4]["text"] is None
-    assert [got[i]["text"] for i in (5, 6, 7)] == ["", "short", "short"]
+    assert [got[i]["text"] for i in (5, 6, 7, 8, 9)] == ["", "short", "--", "--", "shorts"]
 
 
 def test_lines_unlike_the_first_of_their_band_are_linked(spark, monkeypatch):
