@@ -90,6 +90,13 @@ def test_repeated_lines_leave_one(spark):
     assert [got[i]["text"] for i in (5, 6, 7, 8, 9)] == ["", "short", "--", "--", "shorts"]
 
 
+def test_lines_without_blanks_survive_an_insertion(spark):
+    line = prose(16, 30).replace(" ", "")
+    rows = [(1, line), (2, f"{line[:3]}x{line[3:]}")]
+    got = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["lines_removed"] for r in got} == {1: 0, 2: 1}
+
+
 def test_lines_unlike_the_first_of_their_band_are_linked(spark, monkeypatch):
     words = prose(12, 40).split()
     other = [" ".join([*words[:20], *prose(seed, 20).split()]) for seed in (13, 14)]
