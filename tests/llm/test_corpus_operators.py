@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.llm import domain_scoring, embedding_links, language_id, license_scan, line_dedup, ngram_join, packing, quality_rules, segment_sampling, url_filter
+from tidewater.llm import domain_scoring, embedding_links, language_id, license_scan, line_dedup, ngram_join, packing, quality_rules, queries, segment_sampling, url_filter
 from tidewater.llm.textblocks import TextBlock, mix64
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "tu", "re", "sa", "po") for b in ("ran", "tes", "vik", "dol", "num", "bar", "sil")]
@@ -80,6 +80,16 @@ def test_packing_keeps_every_byte_and_every_constraint(docs):
     assert pieces[pieces["doc_id"].isin([5, 6])]["window"].isna().all()
 
 
+def test_near_copies_never_share_a_window(spark, tmp_path):
+    words = prose(17, 100).split()
+    rows = [(i, " ".join([*words[:50], f"changed{i}", *words[51:]]), f"source {i}") for i in range(6)]
+    rows += [(i, prose(i, 100), "other") for i in range(6, 9)] + [(9, None, "other"), (10, " ", "other"), (11, " ", "other")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    window = {r["doc_id"]: r["window"] for r in queries.packed_documents(spark, str(tmp_path)).collect()}
+    assert len(window) == 12 and len({window[i] for i in range(6)}) == 6
+    assert window[9] is None and window[10] != window[11]
+
+
 def test_repeated_lines_leave_one(spark):
     line = prose(7, 30)
     changed = line.replace(line.split()[9], "other1")

@@ -11,6 +11,10 @@ Rows are dealt evenly into packing groups of about ``group_rows`` rows, each pac
 one task from lengths alone: texts are never shuffled, and a source or a group of copies
 that holds a large part of all rows is spread over all packing groups.
 
+Copies are rows with one value in the ``cluster`` column, such as a near-duplicate
+component; a row without a value there is a copy of none.  If no such column is named,
+copies are rows with the same text.
+
 Lengths are UTF-8 bytes, the tokens of a byte-level model.  NULL and empty texts take no
 room and get no window (``window`` and ``piece`` are NULL).  A NULL source is a source.
 """
@@ -102,17 +106,25 @@ def pack(
     capacity: int = 16384,
     per_source: int = 4,
     group_rows: int = 4096,
+    cluster: str | None = None,
+    length: str | None = None,
 ) -> DataFrame:
     """One row per piece of text: ``key``, ``piece``, ``start`` and ``length`` in bytes,
-    and the ``window`` (unique over all packing groups) that holds it."""
+    and the ``window`` (unique over all packing groups) that holds it.
+
+    ``cluster`` names the column that says which rows are copies of each other.  With it and
+    ``length``, a column of lengths in bytes, the rows need not hold their texts.
+    """
     ship_package(docs.sparkSession)
     groups = max(1, -(-docs.count() // group_rows))
+    order = F.monotonically_increasing_id()
+    copy = F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster)).otherwise(order) if cluster else F.xxhash64(text)
     rows = docs.select(
         F.col(key).alias("key"),
-        F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("length"),
+        F.coalesce(length or F.octet_length(text), F.lit(0)).cast("long").alias("length"),
         F.col(source).cast("string").alias("source"),
-        F.xxhash64(text).alias("copy"),
-        F.monotonically_increasing_id().alias("order"),
+        copy.alias("copy"),
+        order.alias("order"),
     ).withColumn("packing_group", F.pmod(F.xxhash64("order"), F.lit(groups)))
     empty = rows.where("length = 0").select("key", *[F.lit(None).cast("long").alias(c) for c in ("piece", "start", "length", "window")])
 

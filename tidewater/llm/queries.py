@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import domain_scoring, embedding_links, language_id, license_scan, line_dedup, ngram_join, packing, quality_rules, segment_sampling, url_filter
+from tidewater.llm.components import checkpointed
 from tidewater.llm.url_filter import UrlRule
 
 #: Rules of the page crawl.
@@ -55,8 +56,13 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training window of every piece of every document."""
-    return packing.pack(_table(spark, tables_dir, "documents"))
+    """The training window of every piece of every document; near duplicates never share one."""
+    docs = _table(spark, tables_dir, "documents")
+    row = F.struct("doc_id", "source", F.octet_length("text").alias("n_bytes"), F.xxhash64("text").alias("text_hash"))
+    found = ngram_join.near_duplicates(docs.select("text", row.alias("row")), key="row")
+    # Texts without words have no component of their own; equal ones are copies all the same.
+    cluster = F.when(F.col("n_shingles") > 0, F.xxhash64("component_id")).otherwise(F.col("row.text_hash"))
+    return packing.pack(checkpointed(found.select("row.*", cluster.alias("cluster"))), cluster="cluster", length="n_bytes")
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
