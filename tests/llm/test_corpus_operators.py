@@ -186,6 +186,21 @@ def test_domain_scores_equal_plain_counts(docs):
     assert domain_scoring.score(docs.where("false"), target).count() == 0
 
 
+def test_domain_scores_spread_a_key_with_much_text(spark, monkeypatch):
+    rows = [(None, prose(18, 50)) for _ in range(300)] + [(7, prose(i, 50)) for i in range(300)] + [(i, prose(i, 50)) for i in range(10, 60)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    target = spark.createDataFrame([(7,), (12,)], "doc_id long")
+    expected = sorted(domain_scoring.score(texts, target).collect(), key=str)
+    dealt, lists = [], domain_scoring._lists
+    monkeypatch.setattr(domain_scoring, "_lists", lambda texts, *rest: dealt.append(texts) or lists(texts, *rest))
+    monkeypatch.setattr(domain_scoring, "SHARD_BYTES", 8192)
+    got = sorted(domain_scoring.score(texts, target).collect(), key=str)
+    assert [r["doc_id"] for r in got] == [r["doc_id"] for r in expected]
+    for name in ("target_loss", "background_loss"):
+        assert sorted(r[name] for r in got) == pytest.approx(sorted(r[name] for r in expected))
+    assert dealt[0].groupBy("shard").agg(F.sum(F.octet_length("text")).alias("size")).agg(F.max("size")).first()[0] < 4 * 8192
+
+
 def test_sampled_segmentations_are_distinct_and_decode(docs):
     vocabulary = segment_sampling.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     block = TextBlock(pa.array([" Grüße an\nalle 漢字 ", " ", " the"]))

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.components import checkpointed
 from tidewater.llm.textblocks import TextBlock, blocks, lower_ascii, mix64
 from tidewater.session import ship_package
 
@@ -36,8 +37,8 @@ VOCABULARY = 1 << 20
 BACKOFF = 4.0
 SHARD_BYTES = 1 << 24
 FOLDS = 2
-#: Shards that rows with one key are spread over, by their text.
-SPREAD = 8
+#: Rows with one key are spread over so many shards for each ``SHARD_BYTES`` of their texts.
+SPREAD = 4
 #: The n-gram that stands before the first word of a text.
 START = np.uint64(0)
 _ODD = np.uint64(1)
@@ -162,11 +163,19 @@ def score(docs: DataFrame, targets: DataFrame, text: str = "text", key: str = "d
     total, outside = _sizes(rows, wanted.select("key_hash"))
     shards = total // (SHARD_BYTES * FOLDS) + 1
 
+    # Only keys with much text need several shards, and there are few of those.
+    large = rows.groupBy("key_hash").agg(F.floor(F.sum(F.octet_length("text")) * SPREAD / SHARD_BYTES).alias("more")).where("more > 0")
+    large = F.broadcast(checkpointed(large.select("key_hash", F.least(F.col("more") + 1, F.lit(shards)).alias("parts"))))
+    parts = F.coalesce("parts", F.lit(1).cast("long"))
+
     def shard(part: Column) -> Column:
-        return (F.pmod(F.col("key_hash") + part, F.lit(shards)) * FOLDS + F.col("fold")).alias("shard")
+        return (F.pmod(F.pmod("key_hash", F.lit(shards)) + part, F.lit(shards)) * FOLDS + F.col("fold")).alias("shard")
 
-    texts = rows.select(shard(F.pmod(F.xxhash64("text"), F.lit(SPREAD))), "key_hash", "key", "text")
-    wanted = wanted.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))).select(shard(F.col("part")), "key_hash").distinct()
+    # The row number spreads equal rows, too.  Both uses of the texts read one exchange.
+    texts = rows.withColumn("row", F.monotonically_increasing_id()).join(large, "key_hash", "left")
+    texts = texts.select(shard(F.pmod(F.xxhash64("row"), parts)), "key_hash", "key", "text")
+    wanted = wanted.join(large, "key_hash", "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    wanted = wanted.select(shard(F.col("part")), "key_hash").distinct()
     answers = _answers(_lists(texts, wanted, shards * FOLDS))
     measures = ["target_loss", "background_loss", "loss_difference"]
 
@@ -174,6 +183,8 @@ def score(docs: DataFrame, targets: DataFrame, text: str = "text", key: str = "d
         known, _ = _shard_list(left, np.zeros(left.num_rows, bool))
         parts = [_unpacked(x, np.int64).reshape(2, -1) for x in right.sort_by("range").column("counts")]
         counts = np.concatenate([np.zeros((2, 0), np.int64), *parts], axis=1)
+        if counts.shape[1] != len(known):
+            raise RuntimeError("the texts were dealt differently when read again")
         sizes = outside[key[0].as_py() % FOLDS]
         done = []
         for piece, block in blocks(left.to_batches(), "text"):
