@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import domain_scoring, embedding_links, language_id, license_scan, line_dedup, ngram_join, packing, quality_rules, segment_sampling, url_filter
+from tidewater.llm import domain_scoring, embedding_links, language_id, license_scan, line_dedup, ngram_join, packing, quality_rules, segment_sampling, top_products, url_filter
 from tidewater.llm.components import checkpointed
 from tidewater.llm.url_filter import UrlRule
 
@@ -100,3 +100,9 @@ def document_segmentations(spark: SparkSession, tables_dir: str, model_file: str
     """
     vocabulary = segment_sampling.read_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return segment_sampling.sample_segmentations(_table(spark, tables_dir, "documents"), vocabulary)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner products for every fiftieth embedding."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return top_products.top_products(vectors, vectors.where("vec_id % 50 = 0"))
