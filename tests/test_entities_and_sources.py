@@ -1,6 +1,7 @@
 import collections
 import csv
 import io
+import random
 
 import pytest
 import regex
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 import text_rules as ref
 from helpers import data_dir, rows_of_spark
+from tidewater.operators.entities import redact_with_spans
 from tidewater.plans import source_jobs as sj
 from tidewater.plans import text_jobs as tj
 from tidewater.plans.inputs import table
@@ -49,6 +51,18 @@ def test_gold_span_redaction(spark, d):
     assert got == want
 
 
+def test_spans_that_overlap_or_cut_tokens(spark):
+    """Made-up texts and spans, at every kind of edge."""
+    rng = random.Random(2)
+    texts = {i: "".join(rng.choice(["a", "b1", "é", " ", " ", "\t", "-", ".", "ŋ\u0301"]) for _ in range(rng.randrange(14))) for i in range(400)}
+    labels = ["PERSON", "ORG", "LOC", "GPE"]
+    spans = {i: [(rng.randrange(len(t) + 2), rng.randrange(6), rng.choice(labels)) for _ in range(rng.randrange(1, 5))] for i, t in texts.items()}
+    notes = spark.createDataFrame(list(texts.items()), "note_id int, text string")
+    rows = spark.createDataFrame([(i, *s) for i, ss in spans.items() for s in ss], "note_id int, start int, length int, label string")
+    got = {r.note_id: r.redacted_text for r in redact_with_spans(notes, rows).collect()}
+    assert got == {i: _gold_redact(t, spans[i]) for i, t in texts.items()}
+
+
 def test_dictionary_validation(spark, d):
     entries = [tuple(r) for r in table(spark, d, "entity_dictionary").select("entry_id", "phrase", "label").collect()]
     trim = {e: regex.sub(r"^\s+|\s+$", "", e[1]) for e in entries}
@@ -131,6 +145,6 @@ def test_streaming_redaction_equals_batch_and_restart_adds_nothing(spark):
     d = data_dir("sf0.01")
     wh = Warehouse.scratch(spark, "stream-test")
     first = rows_of_spark(tj.streaming_note_redaction(spark, d, warehouse=wh))
-    batch = rows_of_spark(tj.redacted_notes(table(spark, d, "notes"), tj._dictionary(spark, d)))
+    batch = rows_of_spark(tj.redacted_notes(table(spark, d, "notes"), table(spark, d, "entity_dictionary")))
     assert first == batch
     assert rows_of_spark(tj.streaming_note_redaction(spark, d, warehouse=wh)) == first

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.functions.digest import digest
-from tidewater.operators import learned, redaction
+from tidewater.operators import learned
 from tidewater.plans.source_jobs import line_problems
 from tidewater.sources.delimited import parse_lines, split_fields
 
@@ -38,7 +38,7 @@ def test_digests_of_zone_free_timestamps_ignore_the_session_zone(spark):
 
 
 def test_short_notes_have_one_feature_row_per_token(spark):
-    compiled = redaction.compile_dictionary(spark.createDataFrame([(1, "Ann", "PERSON")], "entry_id long, phrase string, label string"))
+    dictionary = spark.createDataFrame([(1, "Ann", "PERSON")], "entry_id long, phrase string, label string")
     notes = spark.createDataFrame([(1, None), (2, ""), (3, "  "), (4, "Ann"), (5, "Ann left")], "note_id long, text string")
-    rows = learned.token_rows(notes, None, compiled).select("note_id", "start").collect()
+    rows = learned.token_rows(notes, None, dictionary).select("note_id", "start").collect()
     assert sorted((r["note_id"], r["start"]) for r in rows) == [(4, 0), (5, 0), (5, 4)]

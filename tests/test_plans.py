@@ -34,12 +34,20 @@ def test_source_scan_pushes_file_filter_and_prunes_columns(spark, sf001):
     assert "ReadSchema: struct<file_name:string,id:string>" in plan
 
 
-def test_redaction_plan_has_no_python_and_no_shuffle(spark, sf001):
-    compiled = red.compile_dictionary(table(spark, sf001, "entity_dictionary"))
-    notes = table(spark, sf001, "notes")
-    plan = _plan(notes.select("note_id", red.redact(F.col("text"), compiled).alias("r")))
+def test_redaction_moves_each_text_once_and_uses_no_python(spark, sf001):
+    notes = table(spark, sf001, "notes").select("note_id", "text")
+    out = red.redact(red.with_matches(notes, table(spark, sf001, "entity_dictionary")))
+    out.collect()
+    plan = _plan(out).split("Initial Plan")[0]
     assert "Python" not in plan
-    assert "Exchange" not in plan
+    texts = [line for line in plan.splitlines() if "Exchange hashpartitioning(note_id" in line]
+    assert len(texts) == 2 and any("ReusedExchange" in line for line in texts)
+
+
+def test_finding_matches_leaves_texts_where_they_are(spark, sf001):
+    found = red.find_matches(table(spark, sf001, "notes"), table(spark, sf001, "entity_dictionary"))
+    exchanged = [x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning(_id" in x]
+    assert len(exchanged) == 1
 
 
 def test_as_of_lookup_splits_a_frequent_key(spark):

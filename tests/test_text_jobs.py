@@ -1,13 +1,13 @@
 import collections
 
 import pytest
-from pyspark.sql import functions as F
 
 import text_rules as ref
 from helpers import data_dir
 from tidewater.operators import redaction as red
 from tidewater.plans import text_jobs as tj
 from tidewater.plans.inputs import table
+from tidewater.sources.tables import session_conf
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -26,11 +26,10 @@ def test_worked_examples(spark):
         [(1, "Ann Lee", "PERSON"), (2, "Bo", "PERSON"), (3, "Acme Corp", "ORG"), (4, "Canadian", "NORP"),
          (5, "New York", "GPE"), (6, "York", "GPE"), (7, "French", "LANGUAGE"), (8, "Alps", "LOC")],
         "entry_id long, phrase string, label string")
-    compiled = red.compile_dictionary(dictionary)
     texts = spark.createDataFrame(
         [(1, "Ann Lee joined Acme Corp."), (2, "a Canadian in New York"), (3, "Bo Ann Lee spoke French"),
          (4, "Bob saw the Alps, b@x.example"), (5, ""), (6, None)], "id int, text string")
-    got = {r.id: r.r for r in texts.select("id", red.redact(F.col("text"), compiled).alias("r")).collect()}
+    got = {r.id: r.r for r in red.redact(red.with_matches(texts, dictionary, "id"), "r").collect()}
     assert got == {
         1: " <Name> joined  <Orginazation>  <Orginazation> .",
         2: "a  <Nationalities> in  <Location>  <Location> ",
@@ -43,17 +42,16 @@ def test_worked_examples(spark):
 
 def test_custom_placeholders(spark):
     dictionary = spark.createDataFrame([(1, "Acme Corp", "ORG")], "entry_id long, phrase string, label string")
-    compiled = red.compile_dictionary(dictionary)
     ph = dict(red.DEFAULT_PLACEHOLDERS, ORG=" <Organization> ")
-    out = spark.createDataFrame([("at Acme Corp.",)], "text string").select(
-        red.redact(F.col("text"), compiled, ph).alias("r")).first().r
+    texts = spark.createDataFrame([(1, "at Acme Corp.")], "note_id int, text string")
+    out = red.redact(red.with_matches(texts, dictionary), "r", placeholders=ph).first().r
     assert out == "at  <Organization>  <Organization> ."
 
 
 def test_redaction_matches_rules(spark, setup):
     d, dic, notes = setup
     got = {r.note_id: r.redacted_text for r in tj.redacted_notes(
-        table(spark, d, "notes"), tj._dictionary(spark, d)).collect()}
+        table(spark, d, "notes"), table(spark, d, "entity_dictionary")).collect()}
     want = {k: ref.redact(v.text, dic) for k, v in notes.items()}
     assert got == want
 
@@ -120,3 +118,26 @@ def test_profile_and_coverage_match_rules(spark, setup):
     assert got == dict(prof)
     got = {r.lang: list(r)[1:] for r in tj.redaction_coverage_report(spark, d).collect()}
     assert got == dict(cov)
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_matches_do_not_depend_on_the_bitmap_or_the_join(spark, setup, monkeypatch, words):
+    """A bitmap with every bit set rules nothing out, and a large dictionary is not broadcast."""
+    d, dic, notes = setup
+    monkeypatch.setattr(red, "MOST_WORDS", words)
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), \
+            session_conf(spark, "spark.sql.adaptive.autoBroadcastJoinThreshold", "-1"):
+        found = red.find_matches(table(spark, d, "notes"), table(spark, d, "entity_dictionary")).collect()
+    got = {r.note_id: [tuple(m) for m in r.matches] for r in found}
+    want = {k: ref.matches(v.text or "", dic)[1] for k, v in notes.items()}
+    assert got == {k: m for k, m in want.items() if m}
+
+
+def test_a_dictionary_without_phrases(spark):
+    dictionary = spark.createDataFrame([(1, "  ", "ORG")], "entry_id long, phrase string, label string")
+    texts = spark.createDataFrame([(1, "at Acme Corp."), (2, None)], "note_id int, text string")
+    for entries in (dictionary, dictionary.where("false")):
+        found = red.mentions(red.tag(red.redact(red.with_matches(texts, entries)))).orderBy("note_id").collect()
+        assert [r.redacted_text for r in found] == ["at Acme Corp.", None]
+        assert [r.mentions for r in found] == [[], []]
+        assert [t.text for t in found[0].tokens] == ["at", "Acme", "Corp", "."]

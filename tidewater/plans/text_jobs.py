@@ -24,45 +24,28 @@ def distinct_notes(notes: DataFrame) -> DataFrame:
     return notes.repartition(shuffle_width(notes), "note_id").dropDuplicates(["note_id"])
 
 
-def _per_note(notes: DataFrame, *values) -> DataFrame:
-    """One row per note_id with values found in its text.  They are computed where the
-    note is read, so that only they, not the texts, are shuffled to drop repeated
-    deliveries."""
-    return spread(notes).select("note_id", *values).dropDuplicates(["note_id"])
-
-
 def dedupe_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The notes feed with repeated deliveries collapsed to one row per note."""
     return distinct_notes(table(spark, tables_dir, "notes")).select(*NOTE_COLUMNS)
 
 
-def _dictionary(spark, tables_dir):
-    return red.compile_dictionary(table(spark, tables_dir, "entity_dictionary"))
-
-
-def redacted_notes(notes: DataFrame, compiled: red.CompiledDictionary) -> DataFrame:
-    return distinct_notes(notes).select(
-        "note_id", "person_id", "lang", "created_at",
-        red.redact(F.col("text"), compiled).alias("redacted_text"))
+def _matches(spark, tables_dir) -> DataFrame:
+    """note_id and matches of the notes that hold a dictionary phrase.  Texts are
+    searched where they are read; only their matches are shuffled."""
+    return red.find_matches(spread(table(spark, tables_dir, "notes").select("note_id", "text")),
+                            table(spark, tables_dir, "entity_dictionary"))
 
 
-def redacted_notes_any_size(notes: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """As :func:`redacted_notes`; a dictionary too large to compile on the driver
-    is matched by joins instead (same results)."""
-    try:
-        return redacted_notes(notes, red.compile_dictionary(dictionary))
-    except red.DictionaryTooLarge:
-        from tidewater.operators.dictionary_join import redact_by_join
-
-        d = distinct_notes(notes)
-        out = redact_by_join(d.select("note_id", "text"), dictionary)
-        return d.select("note_id", "person_id", "lang", "created_at").join(out, "note_id")
+def redacted_notes(notes: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One redacted row per distinct note."""
+    found = red.with_matches(distinct_notes(notes.select("note_id", "person_id", "lang", "created_at", "text")), dictionary)
+    return red.redact(found).select("note_id", "person_id", "lang", "created_at", "redacted_text")
 
 
 def redact_notes(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every note with dictionary entities replaced by class placeholders, written
     to a redacted-notes table (one row per note)."""
-    out = redacted_notes_any_size(table(spark, tables_dir, "notes"), table(spark, tables_dir, "entity_dictionary"))
+    out = redacted_notes(table(spark, tables_dir, "notes"), table(spark, tables_dir, "entity_dictionary"))
     wh = warehouse if warehouse is not None else Warehouse.scratch(spark, "redact-notes")
     wh.save("text", "redacted_notes", out)
     return wh.read("text", "redacted_notes")
@@ -70,128 +53,74 @@ def redact_notes(spark: SparkSession, tables_dir: str, warehouse: Warehouse | No
 
 def documents_redaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every shared document with dictionary entities redacted."""
-    docs = spread(table(spark, tables_dir, "documents"))
-    dictionary = table(spark, tables_dir, "entity_dictionary")
-    try:
-        compiled = red.compile_dictionary(dictionary)
-    except red.DictionaryTooLarge:
-        from tidewater.operators.dictionary_join import redact_by_join
-
-        out = redact_by_join(docs.select(F.col("doc_id").alias("note_id"), "text"), dictionary)
-        return out.select(F.col("note_id").alias("doc_id"), "redacted_text")
-    return docs.select("doc_id", red.redact(F.col("text"), compiled).alias("redacted_text"))
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return red.redact(red.with_matches(docs, table(spark, tables_dir, "entity_dictionary"), "doc_id")).select("doc_id", "redacted_text")
 
 
 def tag_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per token of every note: position, text, trailing white space,
     dictionary label and begin/inside flag."""
-    compiled = _dictionary(spark, tables_dir)
     notes = distinct_notes(table(spark, tables_dir, "notes").select("note_id", "text"))
-    tags = notes.select("note_id", F.posexplode(red.tag_tokens(F.col("text"), compiled)).alias("pos", "t"))
+    tagged = red.tag(red.with_matches(notes, table(spark, tables_dir, "entity_dictionary")))
+    tags = tagged.select("note_id", F.posexplode("tokens").alias("pos", "t"))
     return tags.select("note_id", F.col("pos").cast("int").alias("pos"), "t.text", "t.ws", "t.label", "t.iob")
 
 
-def _note_mentions(spark, tables_dir, compiled):
-    notes = _per_note(table(spark, tables_dir, "notes"), red.mentions(F.col("text"), compiled).alias("ms"))
-    return notes.select("note_id", F.explode("ms").alias("m"))
-
-
-def _mentions_by_join(spark, tables_dir) -> DataFrame:
-    """note_id, label, phrase of every match, for dictionaries too large to
-    compile (matched by joins, same results)."""
-    from tidewater.operators.dictionary_join import match_spans
-
-    notes = distinct_notes(table(spark, tables_dir, "notes").select("note_id", "text"))
-    return match_spans(notes, table(spark, tables_dir, "entity_dictionary")).select("note_id", "label", "phrase")
-
-
 def entity_mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Matches and distinct notes per (label, trimmed phrase).  Counting is by
-    phrase key, combined partially before the shuffle; phrases are attached to the
-    (dictionary-sized) result."""
-    try:
-        compiled = _dictionary(spark, tables_dir)
-    except red.DictionaryTooLarge:
-        per_note = _mentions_by_join(spark, tables_dir).groupBy("label", "phrase", "note_id") \
-            .agg(F.count(F.lit(1)).alias("_n"))
-        return per_note.groupBy("label", "phrase").agg(
-            F.sum("_n").alias("n_mentions"), F.count(F.lit(1)).alias("n_notes"))
-    m = _note_mentions(spark, tables_dir, compiled).select("note_id", "m.key")
-    per_note = m.groupBy("key", "note_id").agg(F.count(F.lit(1)).alias("_n"))
-    counts = per_note.groupBy("key").agg(F.sum("_n").alias("n_mentions"), F.count(F.lit(1)).alias("n_notes"))
-    return counts.join(compiled.keys, "key").select("label", "phrase", "n_mentions", "n_notes")
+    """Matches and distinct notes per (label, trimmed phrase)."""
+    found = _matches(spark, tables_dir).select("note_id", F.explode("matches").alias("m")).select("note_id", "m.label", "m.phrase")
+    per_note = found.groupBy("label", "phrase", "note_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_note.groupBy("label", "phrase").agg(F.sum("_n").alias("n_mentions"), F.count(F.lit(1)).alias("n_notes"))
 
 
 def approx_top_entities(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most mentioned dictionary phrases.  Counts are exact: grouping by
     phrase combines partially before the shuffle, so it costs one row per phrase
     and task however large the feed."""
-    try:
-        compiled = _dictionary(spark, tables_dir)
-    except red.DictionaryTooLarge:
-        named = _mentions_by_join(spark, tables_dir).groupBy("label", "phrase") \
-            .agg(F.count(F.lit(1)).cast("double").alias("est_mentions"))
-        return named.orderBy(F.desc("est_mentions"), "label", "phrase").limit(k)
-    m = _note_mentions(spark, tables_dir, compiled).select("m.key")
-    counts = m.groupBy("key").agg(F.count(F.lit(1)).cast("double").alias("est_mentions"))
-    named = counts.join(compiled.keys, "key").select("label", "phrase", "est_mentions")
-    return named.orderBy(F.desc("est_mentions"), "label", "phrase").limit(k)
+    found = _matches(spark, tables_dir).select(F.explode("matches").alias("m")).select("m.label", "m.phrase")
+    counts = found.groupBy("label", "phrase").agg(F.count(F.lit(1)).cast("double").alias("est_mentions"))
+    return counts.orderBy(F.desc("est_mentions"), "label", "phrase").limit(k)
 
 
-def _class_counts(label_col, n_tokens_col):
-    return [
-        F.sum(F.when(label_col == "PERSON", 1).otherwise(0)).cast("bigint"),
-        F.sum(F.when(label_col == "ORG", n_tokens_col).otherwise(0)).cast("bigint"),
-        F.sum(F.when(label_col == "NORP", n_tokens_col).otherwise(0)).cast("bigint"),
-        F.sum(F.when(label_col == "GPE", n_tokens_col).otherwise(0)).cast("bigint"),
-        F.sum(F.when(label_col == "LANGUAGE", n_tokens_col).otherwise(0)).cast("bigint"),
-    ]
-
-
-def _matches_of(ms, label):
-    return F.greatest(F.size(F.filter(ms, lambda m: m["label"] == label)), F.lit(0)).cast("bigint")
+def _with_note_matches(spark, tables_dir, *columns) -> DataFrame:
+    """One row per distinct note with the given columns and its matches (NULL if none)."""
+    notes = table(spark, tables_dir, "notes").select("note_id", *columns).dropDuplicates(["note_id"])
+    return notes.join(_matches(spark, tables_dir), "note_id", "left")
 
 
 def person_entity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per person: notes, and dictionary matches of each redacted class in them.
     Grouping by person combines partially before the shuffle, so a person with a
     large share of the notes does not overload one task."""
-    compiled = _dictionary(spark, tables_dir)
-    notes = table(spark, tables_dir, "notes").where(F.col("person_id").isNotNull())
-    ms = red.mentions(F.col("text"), compiled)
     classes = [("PERSON", "n_person"), ("ORG", "n_org"), ("NORP", "n_norp"), ("GPE", "n_gpe"),
                ("LANGUAGE", "n_language")]
-    per_note = _per_note(notes, "person_id", *[_matches_of(ms, c).alias(n) for c, n in classes])
+
+    def n_of(label):
+        return F.coalesce(F.size(F.filter("matches", lambda m: m["label"] == label)), F.lit(0))
+
+    notes = _with_note_matches(spark, tables_dir, "person_id").where(F.col("person_id").isNotNull())
+    per_note = notes.select("person_id", *[F.when(F.col("matches").isNull(), 0).otherwise(n_of(c)).alias(n) for c, n in classes])
     return per_note.groupBy("person_id").agg(
         F.count(F.lit(1)).alias("n_notes"), *[F.sum(n).cast("bigint").alias(n) for _, n in classes])
 
 
 def redaction_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per language: notes, notes changed by redaction, placeholders per class."""
-    compiled = _dictionary(spark, tables_dir)
-    ms = red.mentions(F.col("text"), compiled)
-
-    def count_of(label, per_token):
-        picked = F.filter(ms, lambda m: m["label"] == label)
-        if per_token:
-            return F.aggregate(picked, F.lit(0).cast("bigint"), lambda a, m: a + m["n_tokens"])
-        return F.greatest(F.size(picked), F.lit(0)).cast("bigint")
-
-    per_note = _per_note(
-        table(spark, tables_dir, "notes"), "lang",
-        (F.coalesce(red.redact(F.col("text"), compiled) != F.col("text"), F.lit(False))).alias("_changed"),
-        F.coalesce(count_of("PERSON", False), F.lit(0)).alias("_p"),
-        *[F.coalesce(count_of(c, True), F.lit(0)).alias(f"_{c}") for c in ("ORG", "NORP", "GPE", "LANGUAGE")],
-    )
+    """Per language: notes, notes changed by redaction, placeholders per class.
+
+    A note changes exactly if it has a match of a redacted class: the first such match
+    begins with a visible character, its placeholder with a blank."""
+    def placeholders(label):
+        count = F.lit(1) if label == "PERSON" else None
+        return F.coalesce(F.aggregate(
+            F.filter("matches", lambda m: m["label"] == label), F.lit(0).cast("bigint"),
+            lambda total, m: total + (count if count is not None else m["n"])), F.lit(0))
+
+    names = {"PERSON": "n_name", "ORG": "n_org", "NORP": "n_norp", "GPE": "n_gpe", "LANGUAGE": "n_language"}
+    per_note = _with_note_matches(spark, tables_dir, "lang").select("lang", *[placeholders(c).alias(n) for c, n in names.items()])
+    changed = F.greatest(*names.values()) > 0
     return per_note.groupBy("lang").agg(
-        F.count(F.lit(1)).alias("n_notes"),
-        F.count(F.when(F.col("_changed"), 1)).alias("n_changed"),
-        F.sum("_p").cast("bigint").alias("n_name"),
-        F.sum("_ORG").cast("bigint").alias("n_org"),
-        F.sum("_NORP").cast("bigint").alias("n_norp"),
-        F.sum("_GPE").cast("bigint").alias("n_gpe"),
-        F.sum("_LANGUAGE").cast("bigint").alias("n_language"),
-    )
+        F.count(F.lit(1)).alias("n_notes"), F.count(F.when(changed, 1)).alias("n_changed"),
+        *[F.sum(n).cast("bigint").alias(n) for n in names.values()])
 
 
 def redact_with_gold_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,11 +141,11 @@ def tagger_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """True positives, false positives and false negatives per label of the
     dictionary tagger against the gold spans."""
     spans = table(spark, tables_dir, "entity_spans")
-    compiled = _dictionary(spark, tables_dir)
     labelled = spans.select("note_id").distinct()
     notes = distinct_notes(table(spark, tables_dir, "notes").select("note_id", "text")) \
         .join(labelled, "note_id", "left_semi")
-    predicted = notes.select("note_id", F.explode(red.mentions(F.col("text"), compiled)).alias("m")) \
+    found = red.mentions(red.with_matches(notes, table(spark, tables_dir, "entity_dictionary")))
+    predicted = found.select("note_id", F.explode("mentions").alias("m")) \
         .select("note_id", "m.start", "m.length", "m.label")
     return score_spans(predicted, spans.select("note_id", "start", "length", "label"))
 
