@@ -245,9 +245,12 @@ class Warehouse:
 
     def save(self, schema: str, table: str, df: DataFrame, partitions: Sequence[str] = (),
              properties: dict[str, str] | None = None) -> None:
-        """Create the table shaped like ``df`` if needed, then replace its rows."""
-        self.create(schema, table, df.schema, partitions, properties=properties)
-        self.replace(schema, table, df)
+        """Create the table shaped like ``df`` if needed, then replace its rows.  A new
+        table is written directly: nothing can be reading it."""
+        if self.create(schema, table, df.schema, partitions, properties=properties):
+            self.append(schema, table, df)
+        else:
+            self.replace(schema, table, df)
 
 
 __all__ = ["Warehouse", "session_conf", "quote"]
