@@ -218,7 +218,7 @@ def test_delta_upsert_moving_the_only_row_of_a_partition(spark):
 
 
 def test_stopped_partition_publish_is_recovered_from_its_stage(spark):
-    from tidewater.plans.loads import RunStopped
+    from tidewater.plans.loads import RunStopped, StagedLoad
     from tidewater.session import new_scratch_dir, path_exists
 
     wh = Warehouse.scratch(spark, "edge-recover")
@@ -233,5 +233,5 @@ def test_stopped_partition_publish_is_recovered_from_its_stage(spark):
         load_file(wh, "s", "t", df(spark, changed), 2, ["k"], ["p"], load_date=D2, stage=stage,
                   after_stage=lambda: True)
     assert path_exists(spark, stage + "/partitions.ok")
-    wh.publish_partitions("s", "t", stage + "/partitions")
+    StagedLoad(wh, "s", "t", stage).publish()
     assert rows_of_spark(wh.read("s", "t")) == rows_of_spark(expected.read("s", "t"))

@@ -1,8 +1,9 @@
 """Type 1 and Type 2 dimension merges.
 
 Both merges take the raw rows of one source file and the stored table (``None``
-for a first load) and return the complete new table as a DataFrame; publishing it
-is a separate step (:mod:`tidewater.sources.tables`).
+for a first load) and tell, per key, what becomes of the file's rows and of the
+stored ones.  Everything else is read from that one result: the new table, the
+refused keys, the counts per outcome and the rows that change.
 
 Type 1 is snapshot replacement: the table becomes the file.  Keys absent from the
 file disappear (``missing="delete"``), unless the file is a delta
@@ -10,9 +11,9 @@ file disappear (``missing="delete"``), unless the file is a delta
 
 Type 2 keeps dated history.  Only *open* versions (``end_date = 9999-12-31``) are
 joined with the file; closed history is carried through untouched and never
-shuffled.  The merge is one full outer join keyed by the business key, and each
-joined row emits one or two versions through ``explode`` rather than four filtered
-branches of the same join.
+shuffled.
+
+Either merge is one full outer join keyed by the business key.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.digest import key_struct
-from tidewater.operators.changes import is_open, values_differ
+from tidewater.operators.changes import is_open
 from tidewater.operators.columns import (
     check_source_columns,
     stored_layout,
@@ -33,29 +34,85 @@ from tidewater.operators.columns import (
     with_audit_columns,
     with_digests,
 )
-from tidewater.operators.snapshot import KEY, clean_snapshot
+from tidewater.operators.snapshot import KEY, rows_by_key
+
+NEW, CHANGED, UNCHANGED, REMOVED = "new", "changed", "unchanged", "removed"
+CONFLICTING, SEVERAL_OPEN = "conflicting_key", "several_open_versions"
 
 
 @dataclass
 class MergeResult:
-    """``table``: the complete new table in ``layout`` order.  ``ambiguous_keys``:
-    key structs (column ``_k``) of source keys with differing rows, which were not
-    loaded.  ``blocked_keys``: Type 2 keys whose stored history has several open
-    versions; their file rows were ignored and their stored rows kept."""
-
-    table: DataFrame
-    ambiguous_keys: DataFrame
-    blocked_keys: DataFrame | None
+    """``outcomes`` has one row per key of the file or of the joined stored rows:
+
+    * ``_k``: the key struct
+    * ``outcome``: ``new``, ``changed``, ``unchanged`` or ``removed``; ``conflicting_key`` or
+      ``several_open_versions`` for refused keys; NULL for stored keys the file does not concern
+    * ``copies``: how many rows of the file have the key
+    * ``old``, ``new``: the key's stored rows before and after (structs in ``layout``)
+
+    ``closed`` holds the stored rows that took no part (closed Type 2 versions)."""
+
+    outcomes: DataFrame
+    closed: DataFrame | None
     layout: list[str]
-    # Rows (in layout) whose partitions the merge changes: the stored and the new
-    # location of every changed row.  None when any partition may change.
-    touched: DataFrame | None = None
+
+    @property
+    def current(self) -> DataFrame:
+        """The stored rows after the merge, without ``closed``."""
+        return self.outcomes.select(F.explode("new").alias("_v")).select("_v.*")
+
+    @property
+    def table(self) -> DataFrame:
+        """The complete new table."""
+        return self.current if self.closed is None else self.current.unionByName(self.closed)
+
+    @property
+    def touched(self) -> DataFrame:
+        """The rows that came or went."""
+        differing = F.concat(F.array_except("old", "new"), F.array_except("new", "old"))
+        return self.outcomes.select(F.explode(differing).alias("_v")).select("_v.*")
+
+    def refused(self, reason: str) -> DataFrame:
+        return self.outcomes.where(F.col("outcome") == reason).select(KEY)
+
+    @property
+    def ambiguous_keys(self) -> DataFrame:
+        """Keys of the file with differing rows; none of them was loaded."""
+        return self.refused(CONFLICTING)
+
+    @property
+    def blocked_keys(self) -> DataFrame:
+        """Keys with several open stored versions; their file rows were ignored."""
+        return self.refused(SEVERAL_OPEN)
 
 
 class LoadDateError(ValueError):
     """A Type 2 load is dated before an open version it would close."""
 
 
+def _joined(stored: DataFrame | None, new: DataFrame, keys: Sequence[str], layout: Sequence[str]) -> DataFrame:
+    """Keys of the file with their row as it would be stored (``_s``) and the key's stored
+    rows (``old``, empty if none)."""
+    found = new.select(KEY, "_clean", "_copies", F.when(F.col("_copies") > 0, F.struct(*layout)).alias("_s"))
+    kind = found.schema["_s"].dataType.simpleString()
+    if stored is None:
+        return found.withColumn("old", F.array().cast(f"array<{kind}>"))
+    by_key = stored.groupBy(key_struct(keys).alias(KEY)).agg(F.collect_list(F.struct(*layout)).alias("old"))
+    return found.join(by_key, KEY, "full").withColumn("old", F.coalesce("old", F.array().cast(by_key.schema["old"].dataType)))
+
+
+def _same_values(a: Column, b: Column, tracked: Sequence[str]) -> Column:
+    same = F.lit(True)
+    for c in tracked:
+        same = same & a[c].eqNullSafe(b[c])
+    return same
+
+
+def _result(joined: DataFrame, outcome: Column, new: Column) -> DataFrame:
+    decided = joined.withColumn("outcome", outcome)
+    return decided.select(KEY, "outcome", F.coalesce("_copies", F.lit(0)).alias("copies"), "old", new.alias("new"))
+
+
 def scd1_merge(
     source: DataFrame,
     target: DataFrame | None,
@@ -83,25 +140,19 @@ def scd1_merge(
         layout = target.columns if target is not None else stored_layout(source.columns, partitions, 1)
     layout = list(layout)
 
-    snap = clean_snapshot(source, keys)
-    table = with_digests(snap.rows, keys, tracked).select(*layout)
-    if target is not None:
-        stored = target.withColumn(KEY, key_struct(keys))
-        if missing == "delete":
-            keep_keys = snap.ambiguous
-            if protected is not None:
-                keep_keys = keep_keys.unionByName(protected.select(key_struct(keys).alias(KEY)))
-            # A key with a clean row takes that row, whatever its other lines were.
-            kept = stored.join(keep_keys, KEY, "left_semi").join(snap.rows.select(KEY), KEY, "left_anti")
-        else:
-            kept = stored.join(snap.rows.select(KEY), KEY, "left_anti")
-        table = table.unionByName(kept.select(*layout))
-    touched = None
-    if target is not None and missing == "keep":
-        replaced = target.withColumn(KEY, key_struct(keys)).join(snap.rows.select(KEY), KEY, "left_semi")
-        touched = with_digests(snap.rows, keys, tracked).select(*layout).unionByName(replaced.select(*layout))
-    return MergeResult(table=table, ambiguous_keys=snap.ambiguous, blocked_keys=None, layout=layout,
-                       touched=touched)
+    per_key = rows_by_key(source, keys, protected)
+    new = with_digests(per_key.select(KEY, "_clean", "_copies", "_row.*"), keys, tracked)
+    joined = _joined(target, new, keys, layout)
+    own, mentioned = F.col("_s"), F.col("_copies").isNotNull()
+    repeated = F.exists("old", lambda o: _same_values(o, own, tracked))
+    outcome = (
+        F.when(F.col("_copies") > 0, F.when(~F.col("_clean"), CONFLICTING).when(F.size("old") == 0, NEW)
+               .when(repeated, UNCHANGED).otherwise(CHANGED))
+        .when(~mentioned & F.lit(missing == "delete"), REMOVED)
+    )
+    after = F.when(F.col("outcome").isin(NEW, CHANGED, UNCHANGED), F.array(own)) \
+        .when(F.col("outcome") == REMOVED, F.slice("old", 1, 0)).otherwise(F.col("old"))
+    return MergeResult(_result(joined, outcome, after), None, layout)
 
 
 def scd2_merge(
@@ -130,41 +181,21 @@ def scd2_merge(
         layout = target.columns if target is not None else stored_layout(source.columns, partitions, 2)
     layout = list(layout)
 
-    snap = clean_snapshot(source, keys)
-    new = with_audit_columns(with_digests(snap.rows, keys, tracked), load_date)
-    if target is None:
-        return MergeResult(new.select(*layout), snap.ambiguous, None, layout)
-
-    open_versions = (
-        target.where(is_open())
-        .select(key_struct(keys).alias(KEY), F.struct(*layout).alias("_t"))
-        .withColumn("_n_open", F.count(F.lit(1)).over(Window.partitionBy(KEY)))
-    )
-    closed = target.where(~is_open() | F.col("end_date").isNull()).select(*layout)
-    incoming = new.select(KEY, F.struct(*layout).alias("_s"))
-    joined = open_versions.join(incoming, KEY, "full")
-
-    has_t = F.col("_t").isNotNull()
-    has_s = F.col("_s").isNotNull()
-    single = has_t & (F.col("_n_open") == 1)
-    differ = single & has_s & values_differ("_t", "_s", tracked)
-    too_early = differ & (F.col("_t.start_date") > F.lit(load_date))
-    expired = F.col("_t").withField("activeflag", F.lit(0).cast("int")).withField(
-        "end_date", F.date_sub(F.lit(load_date), 1)
-    )
-    old = (
-        F.when(
-            too_early,
-            F.raise_error(F.lit(f"load dated {load_date} precedes an open version it would close")),
-        )
-        .when(differ, expired)
-        .otherwise(F.col("_t"))
-    )
-    successor = F.when(has_s & (~has_t | differ), F.col("_s"))
-    merged = joined.select(
-        F.explode(F.array_compact(F.array(old, successor))).alias("_v")
-    ).select("_v.*")
-    blocked = joined.where(has_t & has_s & (F.col("_n_open") > 1)).select(KEY).distinct()
-    touched = joined.where(differ | (has_s & ~has_t)).select(F.explode(F.array_compact(F.array(
-        F.when(differ, F.col("_t")), F.when(differ, expired), F.col("_s")))).alias("_v")).select("_v.*")
-    return MergeResult(merged.unionByName(closed), snap.ambiguous, blocked, layout, touched)
+    per_key = rows_by_key(source, keys)
+    new = with_audit_columns(with_digests(per_key.select(KEY, "_clean", "_copies", "_row.*"), keys, tracked), load_date)
+    stored = target.where(is_open()) if target is not None else None
+    joined = _joined(stored, new, keys, layout)
+    own = F.col("_s")
+    outcome = F.when(F.col("_copies") > 0, (
+        F.when(~F.col("_clean"), CONFLICTING).when(F.size("old") == 0, NEW).when(F.size("old") > 1, SEVERAL_OPEN)
+        .when(F.exists("old", lambda o: _same_values(o, own, tracked)), UNCHANGED).otherwise(CHANGED)))
+
+    def expired(o: Column) -> Column:
+        early = F.raise_error(F.lit(f"load dated {load_date} precedes an open version it would close"))
+        until = F.when(o["start_date"] > F.lit(load_date), early.cast("date")).otherwise(F.date_sub(F.lit(load_date), 1))
+        return o.withField("activeflag", F.lit(0).cast("int")).withField("end_date", until)
+
+    after = F.when(F.col("outcome") == NEW, F.array(own)) \
+        .when(F.col("outcome") == CHANGED, F.concat(F.transform("old", expired), F.array(own))).otherwise(F.col("old"))
+    closed = target.where(~is_open() | F.col("end_date").isNull()).select(*layout) if target is not None else None
+    return MergeResult(_result(joined, outcome, after), closed, layout)

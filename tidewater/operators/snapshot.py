@@ -11,7 +11,6 @@ a large share of the rows costs one row per map task, not one task for all of th
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,24 +20,13 @@ from tidewater.functions.digest import key_struct
 KEY = "_k"
 
 
-@dataclass
-class CleanSnapshot:
-    """``rows``: one row per clean key, with ``_k`` (the key struct) and the data
-    columns.  ``ambiguous``: the ``_k`` of every key whose rows differ."""
+def rows_by_key(df: DataFrame, keys: Sequence[str], protected: DataFrame | None = None) -> DataFrame:
+    """One row per key: ``_k``, ``_row`` (a struct of the data columns, the least of the
+    key's rows), ``_clean`` (whether all its rows are equal) and ``_copies`` (how many).
 
-    rows: DataFrame
-    ambiguous: DataFrame
-    columns: list[str]
-
-
-def clean_snapshot(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> CleanSnapshot:
-    """Split a snapshot into clean keys (one row each) and ambiguous keys."""
-    columns = list(columns or df.columns)
-    per_key = (
-        df.select(key_struct(keys).alias(KEY), F.struct(*columns).alias("_row"))
-        .groupBy(KEY)
-        .agg(F.min("_row").alias("_lo"), F.max("_row").alias("_hi"))
-    )
-    rows = per_key.where(F.col("_lo") == F.col("_hi")).select(KEY, "_lo.*")
-    ambiguous = per_key.where(F.col("_lo") != F.col("_hi")).select(KEY)
-    return CleanSnapshot(rows=rows, ambiguous=ambiguous, columns=columns)
+    Keys of ``protected`` (key columns only) that have no row get ``_copies`` 0."""
+    rows = df.select(key_struct(keys).alias(KEY), F.struct(*df.columns).alias("_row"))
+    if protected is not None:
+        rows = rows.unionByName(protected.select(key_struct(keys).alias(KEY)), allowMissingColumns=True)
+    found = rows.groupBy(KEY).agg(F.min("_row").alias("_row"), F.max("_row").alias("_last"), F.count("_row").alias("_copies"))
+    return found.select(KEY, "_row", (F.col("_row") == F.col("_last")).alias("_clean"), "_copies")

@@ -1,9 +1,9 @@
 """Loading one source file into a dimension table.
 
-:func:`load_file` is the unit of work of a manifest run: it reads the stored table
-(none on a first load), merges the file as Type 1 or Type 2, creates the table on
-a first load, and publishes the complete result with a staged overwrite.  Rows the
-merge refused come back as a quarantine DataFrame with their reason.
+:func:`load_file` is the unit of work of a manifest run.  It merges the file with the
+stored table as Type 1 or Type 2 and writes the outcome of every key once, to a stage.
+The refused rows, the counts per outcome, the partitions that change and the new
+contents are all read from there, so the merge itself runs once.
 """
 
 from __future__ import annotations
@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.digest import key_struct
+from tidewater.operators import scd
 from tidewater.operators.columns import tracked_columns
 from tidewater.operators.scd import MergeResult, scd1_merge, scd2_merge
 from tidewater.operators.snapshot import KEY
-from tidewater.session import new_scratch_dir, remove_own_dir
+from tidewater.session import mark_done, new_scratch_dir, path_exists, remove_own_dir
 from tidewater.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,21 +38,74 @@ class ColumnSetError(ValueError):
 
 
 @dataclass
-class LoadOutcome:
-    merge: MergeResult
-    quarantine: DataFrame  # source rows not loaded, with column ``reason``
-    created: bool
+class StagedLoad:
+    """A merge written to a stage, ready to be published; publishing it again gives the
+    same table, so a stopped load is finished from its stage.
+
+    The stage holds ``outcomes`` (see :class:`~tidewater.operators.scd.MergeResult`), the ``closed``
+    versions that have to be rewritten along with them, and an empty file that says
+    whether partitions or the whole table are replaced."""
+
+    warehouse: Warehouse
+    schema: str
+    table: str
+    path: str
+
+    @property
+    def merge(self) -> MergeResult:
+        """The staged merge, with the closed versions that share a partition with a change."""
+        read = self.warehouse.spark.read
+        closed = read.parquet(f"{self.path}/closed") if path_exists(self.warehouse.spark, f"{self.path}/closed/_SUCCESS") else None
+        return MergeResult(read.parquet(f"{self.path}/outcomes"), closed, self.warehouse.read(self.schema, self.table).columns)
+
+    def write(self, merge: MergeResult) -> None:
+        """Stage the outcomes; nothing is published before :meth:`prepare`."""
+        merge.outcomes.write.mode("overwrite").parquet(f"{self.path}/outcomes")
+
+    def prepare(self, closed: DataFrame | None) -> None:
+        """Decide what to replace, and stage the closed versions that this rewrites."""
+        wh, names = self.warehouse, (self.schema, self.table)
+        staged = self.merge
+        wanted = wh.partitions_of(*names, staged.touched) if wh.partitions(*names) else None
+        if wanted is not None and len(wanted) < len(wh.existing_partitions(*names)):
+            chosen = wh.in_partitions(*names, wanted) if wanted else F.lit(False)
+            if closed is not None:
+                closed.where(chosen).write.mode("overwrite").parquet(f"{self.path}/closed")
+            if wh.partitions_of(*names, self.merge.table.where(chosen)) == wanted:
+                mark_done(wh.spark, f"{self.path}/partitions.ok")
+                return
+        # Every partition changes, or one loses its last row, which only this removes.
+        if closed is not None:
+            closed.write.mode("overwrite").parquet(f"{self.path}/closed")
+        mark_done(wh.spark, f"{self.path}/table.ok")
+
+    @property
+    def ready(self) -> bool:
+        return any(path_exists(self.warehouse.spark, f"{self.path}/{kind}.ok") for kind in ("partitions", "table"))
+
+    def publish(self) -> None:
+        """Replace the table, or the partitions that the load changes."""
+        wh, names, staged = self.warehouse, (self.schema, self.table), self.merge
+        if path_exists(wh.spark, f"{self.path}/table.ok"):
+            wh.overwrite(*names, staged.table)
+        elif wanted := wh.partitions_of(*names, staged.touched):
+            wh.overwrite_partitions(*names, staged.table.where(wh.in_partitions(*names, wanted)))
+
+    def counts(self) -> dict[str, int]:
+        """Rows of the file by outcome (``repeated`` ones are further copies of an accepted
+        row), and the stored rows that were ``removed``."""
+        accepted = F.col("outcome").isin(scd.NEW, scd.CHANGED, scd.UNCHANGED)
+        row = self.merge.outcomes.agg(
+            F.coalesce(F.sum(F.when(accepted, F.col("copies") - 1)), F.lit(0)).alias("repeated"),
+            *[F.count(F.when(F.col("outcome") == o, 1)).alias(o) for o in (scd.NEW, scd.CHANGED, scd.UNCHANGED)],
+            F.coalesce(F.sum(F.when(F.col("outcome") == scd.REMOVED, F.size("old"))), F.lit(0)).alias("removed")).first()
+        return row.asDict()
 
 
 def quarantined_rows(source: DataFrame, keys: Sequence[str], merge: MergeResult) -> DataFrame:
     """Source rows of keys the merge did not load, with the reason."""
-    s = source.withColumn(KEY, key_struct(keys))
-    out = s.join(merge.ambiguous_keys, KEY, "left_semi").withColumn("reason", F.lit("conflicting_key"))
-    if merge.blocked_keys is not None:
-        blocked = s.join(merge.blocked_keys, KEY, "left_semi").withColumn(
-            "reason", F.lit("several_open_versions"))
-        out = out.unionByName(blocked)
-    return out.drop(KEY)
+    refused = merge.outcomes.where(F.col("outcome").isin(scd.CONFLICTING, scd.SEVERAL_OPEN)).select(KEY, F.col("outcome").alias("reason"))
+    return source.withColumn(KEY, key_struct(keys)).join(refused, KEY).drop(KEY)
 
 
 def load_file(
@@ -68,16 +122,15 @@ def load_file(
     on_quarantine=None,
     protected: DataFrame | None = None,
     after_stage=None,
-) -> LoadOutcome:
+) -> StagedLoad:
     """Merge one source file into ``schema.table`` and publish the result.
 
     Tracked columns are hashed in the order of the first file loaded into the
     table, which is kept as a table property; later files are matched by name.
     ``on_quarantine`` receives the refused source rows before the table is
-    replaced (they are computed from the stored table, which the publish changes).
-    ``stage`` names a durable staging folder that is kept after publishing, so an
-    interrupted run can redo the publish.  Type 2 loads and Type 1 delta loads of
-    a partitioned table rewrite only the partitions they change.
+    replaced.  ``stage`` names a durable staging folder that is kept after publishing,
+    so an interrupted run can redo the publish and its counts can be read; without it
+    the stage is removed.  Only the partitions that a load changes are rewritten.
     """
     keys = list(keys)
     partitions = list(partitions)
@@ -102,32 +155,17 @@ def load_file(
         merge = scd2_merge(source, target, keys, load_date, tracked, partitions)
     else:
         raise ValueError(f"unknown scd_type {scd_type!r}")
-    created = False
     if target is None:
-        created = warehouse.create(
-            schema, table, merge.table.schema, partitions,
-            properties={TRACKED_PROPERTY: ",".join(tracked)},
-        )
-    quarantine = quarantined_rows(source, keys, merge)
+        warehouse.create(schema, table, merge.current.schema, partitions, properties={TRACKED_PROPERTY: ",".join(tracked)})
+    staged = StagedLoad(warehouse, schema, table, stage or new_scratch_dir(warehouse.spark, "stage"))
+    staged.write(merge)
     if on_quarantine is not None:
-        on_quarantine(quarantine)
-    if target is None and stage is None:
-        # A first load reads nothing from the (new, empty) table: write it directly.
-        warehouse.append(schema, table, merge.table)
-    else:
-        def stop_here() -> None:
-            if after_stage is not None and after_stage():
-                raise RunStopped(f"stopped after staging {schema}.{table}")
-
-        own_stage = stage is None
-        stage = stage or new_scratch_dir(warehouse.spark, "stage")
-        if merge.touched is not None and target is not None:
-            warehouse.replace_partitions(schema, table, merge.table, merge.touched, stage, stop_here)
-        else:
-            st = warehouse.write_stage(schema, table, merge.table, f"{stage}/table")
-            stop_here()
-            warehouse.publish_stage(schema, table, st)
-        if own_stage:
-            remove_own_dir(warehouse.spark, stage)
-    log.info("loaded %s.%s (type %s, created=%s)", schema, table, scd_type, created)
-    return LoadOutcome(merge, quarantine, created)
+        on_quarantine(quarantined_rows(source, keys, staged.merge))
+    staged.prepare(merge.closed)
+    if after_stage is not None and after_stage():
+        raise RunStopped(f"stopped after staging {schema}.{table}")
+    staged.publish()
+    if stage is None:
+        remove_own_dir(warehouse.spark, staged.path)
+    log.info("loaded %s.%s (type %s)", schema, table, scd_type)
+    return staged

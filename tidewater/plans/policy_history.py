@@ -15,7 +15,7 @@ from tidewater.operators.timeline import DatedFile
 from tidewater.plans.dimension_jobs import POLICY_TRACKED
 from tidewater.plans.history_jobs import POLICY_TYPE2_LAYOUT
 from tidewater.plans.inputs import POLICY_COLUMNS, POLICY_KEYS, POLICY_PARTITIONS, date_in_name, snapshot_files, table
-from tidewater.session import new_scratch_dir, remove_own_dir, scratch_root
+from tidewater.session import scratch_root
 from tidewater.sources.tables import Warehouse
 
 SCHEMA, TABLE, ASIDE = "sales", "insurance_history", "insurance_history_aside"
@@ -45,9 +45,7 @@ def _splice(wh: Warehouse, rows: DataFrame, files: list[DatedFile], name: str, w
     """Change the stored history by one file, rewriting only the counties it changes."""
     scratch_root(wh.spark)
     change = timeline.spliced(wh.read(SCHEMA, TABLE), rows, files, name, POLICY_KEYS, POLICY_TRACKED, withdraw)
-    stage = new_scratch_dir(wh.spark, "stage")
-    wh.replace_partitions(SCHEMA, TABLE, change.table, change.touched, stage)
-    remove_own_dir(wh.spark, stage)
+    wh.replace_partitions(SCHEMA, TABLE, change.table, change.touched)
     listed = timeline.file_table(wh.spark, [f for f in files if not (withdraw and f.name == name)])
     wh.replace(SCHEMA, ASIDE, timeline.set_aside(rows, listed, POLICY_KEYS, POLICY_TRACKED))
 

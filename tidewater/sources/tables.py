@@ -16,13 +16,13 @@ so a failed publish can be redone from it.
 from __future__ import annotations
 
 import contextlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.session import mark_done, new_scratch_dir, remove_own_dir
+from tidewater.session import new_scratch_dir, remove_own_dir
 
 
 def quote(name: str) -> str:
@@ -171,12 +171,8 @@ class Warehouse:
         return stage
 
     def publish_stage(self, schema: str, table: str, stage: str) -> None:
-        """Overwrite the whole table with staged contents (static mode, so that
-        partitions absent from the stage disappear)."""
-        target = self._metadata(schema, table)[0]
-        staged = self.spark.read.schema(target).parquet(stage)
-        with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-            self._conform(schema, table, staged).write.insertInto(self.ident(schema, table), overwrite=True)
+        """Overwrite the whole table with staged contents."""
+        self.overwrite(schema, table, self.spark.read.schema(self._metadata(schema, table)[0]).parquet(stage))
 
     def existing_partitions(self, schema: str, table: str) -> list[tuple]:
         """Partition values present in the table (catalog metadata)."""
@@ -190,52 +186,44 @@ class Warehouse:
             out.append(tuple(vals.get(p) for p in parts))
         return out
 
-    def publish_partitions(self, schema: str, table: str, stage: str) -> None:
-        """Overwrite the partitions present in a stage (dynamic mode)."""
-        target = self._metadata(schema, table)[0]
-        staged = self.spark.read.schema(target).parquet(stage)
-        with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            self._conform(schema, table, staged).write.insertInto(self.ident(schema, table), overwrite=True)
-
-    def replace_partitions(self, schema: str, table: str, df: DataFrame, touched: DataFrame,
-                           stage: str, after_stage=None) -> str:
-        """Publish the new contents ``df`` of a table, rewriting only the
-        partitions that ``touched`` (rows whose location changes) has rows in.
-
-        The touched partition values are collected first (bounded by the number of
-        partitions).  Nothing is written when there are none.  Otherwise ``df``
-        is filtered to those partitions, which Spark pushes into the scan of the
-        stored rows, so untouched partitions are neither read nor rewritten; the
-        rows are staged at ``<stage>/partitions`` and overwrite their partitions.
-        When every partition is touched, or a touched partition would end up
-        empty (a partition overwrite cannot remove it), the whole table is staged
-        at ``<stage>/table`` and replaced.  ``after_stage`` runs between staging
-        and publishing.  Returns ``"none"``, ``"partitions"`` or ``"table"``.
-        """
-        parts = self.partitions(schema, table)
-        if parts:
-            pcols = [F.col(quote(p)) for p in parts]
-            wanted = {tuple(r) for r in touched.select(*pcols).distinct().collect()}
+    def in_partitions(self, schema: str, table: str, wanted: Iterable[tuple]) -> Column:
+        """Whether a row lies in one of the given partitions.  Spark pushes this into scans."""
+        target, parts = self._metadata(schema, table)
+        values = [F.struct(*[F.lit(v).cast(target[p].dataType).alias(p) for p, v in zip(parts, w)]) for w in wanted]
+        return F.struct(*[F.col(quote(p)) for p in parts]).isin(*values)
+
+    def partitions_of(self, schema: str, table: str, df: DataFrame) -> set[tuple]:
+        """The partitions that rows of ``df`` lie in (collected: one value per partition)."""
+        return {tuple(r) for r in df.select(*[F.col(quote(p)) for p in self.partitions(schema, table)]).distinct().collect()}
+
+    def overwrite(self, schema: str, table: str, df: DataFrame) -> None:
+        """Replace all rows (static mode, so that partitions without rows disappear).
+
+        ``df`` must not be computed from the same table (use :meth:`replace`)."""
+        with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+            self._conform(schema, table, df).write.insertInto(self.ident(schema, table), overwrite=True)
+
+    def replace_partitions(self, schema: str, table: str, df: DataFrame, touched: DataFrame) -> None:
+        """Publish the new contents ``df`` of a table, rewriting only the partitions that
+        ``touched`` (rows that came or went) has rows in.
+
+        ``df`` may read the table: the rows of those partitions are staged first.  The
+        partition filter reaches the scan of the stored rows, so other partitions are neither
+        read nor written.  A partition left without rows makes it a replacement of the
+        whole table, since a partition overwrite cannot remove it."""
+        if self.partitions(schema, table):
+            wanted = self.partitions_of(schema, table, touched)
             if not wanted:
-                return "none"
-            if len(wanted) < len(self.existing_partitions(schema, table)):
-                key = F.struct(*pcols)
-                lits = [F.struct(*[F.lit(v).cast(self._metadata(schema, table)[0][p].dataType).alias(p)
-                                   for p, v in zip(parts, w)]) for w in wanted]
-                st = self.write_stage(schema, table, df.where(key.isin(*lits)), f"{stage}/partitions")
-                staged = self.spark.read.schema(self._metadata(schema, table)[0]).parquet(st)
-                written = {tuple(r) for r in staged.select(*pcols).distinct().collect()}
-                if len(written) == len(wanted):
-                    mark_done(self.spark, f"{stage}/partitions.ok")
-                    if after_stage is not None:
-                        after_stage()
-                    self.publish_partitions(schema, table, st)
-                    return "partitions"
-        st = self.write_stage(schema, table, df, f"{stage}/table")
-        if after_stage is not None:
-            after_stage()
-        self.publish_stage(schema, table, st)
-        return "table"
+                return
+            stage = self.write_stage(schema, table, df.where(self.in_partitions(schema, table, wanted)))
+            staged = self.spark.read.schema(self._metadata(schema, table)[0]).parquet(stage)
+            whole = self.partitions_of(schema, table, staged) == wanted
+            if whole:
+                self.overwrite_partitions(schema, table, staged)
+            remove_own_dir(self.spark, stage)
+            if whole:
+                return
+        self.replace(schema, table, df)
 
     def replace(self, schema: str, table: str, df: DataFrame) -> None:
         """Replace all rows, even when ``df`` reads the table itself (staged)."""
