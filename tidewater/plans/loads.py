@@ -50,6 +50,7 @@ class StagedLoad:
     schema: str
     table: str
     path: str
+    _changing: set[tuple] | None = None
 
     @property
     def merge(self) -> MergeResult:
@@ -62,11 +63,11 @@ class StagedLoad:
         """Stage the outcomes; nothing is published before :meth:`prepare`."""
         merge.outcomes.write.mode("overwrite").parquet(f"{self.path}/outcomes")
 
-    def prepare(self, closed: DataFrame | None) -> None:
-        """Decide what to replace, and stage the closed versions that this rewrites."""
+    def prepare(self, closed: DataFrame | None, whole: bool = False) -> None:
+        """Decide what to replace, and stage the closed versions that this rewrites.
+        ``whole`` says that nearly all partitions change anyway."""
         wh, names = self.warehouse, (self.schema, self.table)
-        staged = self.merge
-        wanted = wh.partitions_of(*names, staged.touched) if wh.partitions(*names) else None
+        wanted = self._changing = wh.partitions_of(*names, self.merge.touched) if wh.partitions(*names) and not whole else None
         if wanted is not None and len(wanted) < len(wh.existing_partitions(*names)):
             chosen = wh.in_partitions(*names, wanted) if wanted else F.lit(False)
             if closed is not None:
@@ -88,7 +89,7 @@ class StagedLoad:
         wh, names, staged = self.warehouse, (self.schema, self.table), self.merge
         if path_exists(wh.spark, f"{self.path}/table.ok"):
             wh.overwrite(*names, staged.table)
-        elif wanted := wh.partitions_of(*names, staged.touched):
+        elif wanted := wh.partitions_of(*names, staged.touched) if self._changing is None else self._changing:
             wh.overwrite_partitions(*names, staged.table.where(wh.in_partitions(*names, wanted)))
 
     def counts(self) -> dict[str, int]:
@@ -130,7 +131,7 @@ def load_file(
     ``on_quarantine`` receives the refused source rows before the table is
     replaced.  ``stage`` names a durable staging folder that is kept after publishing,
     so an interrupted run can redo the publish and its counts can be read; without it
-    the stage is removed.  Only the partitions that a load changes are rewritten.
+    the stage is removed.  Type 2 and delta loads rewrite only the partitions they change.
     """
     keys = list(keys)
     partitions = list(partitions)
@@ -161,7 +162,8 @@ def load_file(
     staged.write(merge)
     if on_quarantine is not None:
         on_quarantine(quarantined_rows(source, keys, staged.merge))
-    staged.prepare(merge.closed)
+    # A snapshot replaces a Type 1 table; the other loads change what they mention.
+    staged.prepare(merge.closed, whole=target is None or (scd_type == 1 and missing == "delete"))
     if after_stage is not None and after_stage():
         raise RunStopped(f"stopped after staging {schema}.{table}")
     staged.publish()
