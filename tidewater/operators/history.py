@@ -193,3 +193,23 @@ def rebuild_history(
         end.alias("end_date"),
     ).withColumn("activeflag", F.when(F.col("end_date") == F.lit(HIGH_DATE), 1).otherwise(0).cast("int"))
     return with_digests(versions, keys, tracked).select(*layout)
+
+
+def repaired(history: DataFrame, keys: Sequence[str], tracked: Sequence[str], layout: Sequence[str]) -> DataFrame:
+    """Stored versions mended into one unbroken chain per key.
+
+    Per key and start date the version with the latest end counts (ties: the smallest
+    tracked values, NULL first).  Versions that repeat the one before them are joined to it;
+    each one left ends the day before the next starts, and the last is open.  Flags and
+    digests are computed anew, so repairing a repaired history changes nothing.
+    """
+    values = F.struct(*tracked)
+    latest = F.min(F.struct((-F.datediff("end_date", F.lit(_EPOCH))).alias("_neg_end"), values.alias("_v")))
+    per_start = history.groupBy(key_struct(keys).alias("_k"), "start_date").agg(latest.alias("_m")).select("_k", "start_date", "_m._v")
+    by_key = Window.partitionBy("_k").orderBy("start_date")
+    before = F.lag("_v").over(by_key)
+    left = per_start.withColumn("_new", before.isNull() | (before != F.col("_v"))).where("_new")
+    end = F.coalesce(F.date_sub(F.lead("start_date").over(by_key), 1), F.lit(HIGH_DATE))
+    chain = left.select("_k.*", "_v.*", "start_date", end.alias("end_date"))
+    chain = chain.withColumn("activeflag", F.when(_open(), 1).otherwise(0).cast("int"))
+    return with_digests(chain, keys, tracked).select(*layout)

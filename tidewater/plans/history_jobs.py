@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import history as hist
 from tidewater.operators.columns import stored_layout
 from tidewater.operators.quality import digest_mismatches
-from tidewater.plans.dimension_jobs import PERSON_LAYOUT, PERSON_TRACKED, POLICY_TRACKED
+from tidewater.plans.dimension_jobs import PERSON_LAYOUT, PERSON_TRACKED, POLICY_TRACKED, store_person_history
 from tidewater.plans.inputs import (
     PERSON_COLUMNS,
     PERSON_KEYS,
@@ -38,6 +38,15 @@ def person_point_in_time(spark: SparkSession, tables_dir: str, day: _dt.date = P
     return hist.valid_on(table(spark, tables_dir, "person_history"), day).select(*PERSON_LAYOUT)
 
 
+def person_history_repair(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The stored person history with one unbroken chain of versions per person, so that
+    later loads need not set persons aside."""
+    wh = warehouse if warehouse is not None else Warehouse.scratch(spark, "history-repair")
+    store_person_history(spark, tables_dir, wh)
+    wh.replace("crm", "personal", hist.repaired(wh.read("crm", "personal"), PERSON_KEYS, PERSON_TRACKED, PERSON_LAYOUT))
+    return wh.read("crm", "personal")
+
+
 def person_current_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current Type 1 state of each person, derived from the Type 2 history."""
     cols = ["id", "first_name", "email", "gender", "primarykey", "recordhash", "start_date"]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.parallel import shuffle_width, spread
 from tidewater.functions.text import DEFAULT_PLACEHOLDERS
 from tidewater.operators import redaction as red
-from tidewater.operators.entities import dictionary_problems, redact_with_spans, score_spans
+from tidewater.operators.contacts import redact_contacts
+from tidewater.operators.entities import dictionary_problems, redact_with_spans, refreshed_dictionary, score_spans
 from tidewater.plans.inputs import table
 from tidewater.sources.tables import Warehouse
 
@@ -51,6 +52,21 @@ def redact_notes(spark: SparkSession, tables_dir: str, warehouse: Warehouse | No
     return wh.read("text", "redacted_notes")
 
 
+def redact_notes_and_contacts(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every note without e-mail addresses, phone numbers and dictionary entities, written
+    to a table of notes fit for sharing."""
+    notes = table(spark, tables_dir, "notes").withColumn("text", redact_contacts(F.col("text")))
+    out = redacted_notes(notes, table(spark, tables_dir, "entity_dictionary")).select("note_id", "lang", "created_at", "redacted_text")
+    wh = warehouse if warehouse is not None else Warehouse.scratch(spark, "redact-contacts")
+    wh.save("text", "shareable_notes", out)
+    return wh.read("text", "shareable_notes")
+
+
+def dictionary_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The entity dictionary rebuilt from its own entries and the labelled notes."""
+    return refreshed_dictionary(table(spark, tables_dir, "entity_dictionary"), table(spark, tables_dir, "entity_spans"))
+
+
 def documents_redaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every shared document with dictionary entities redacted."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
