@@ -210,3 +210,12 @@ def test_sampled_segmentations_are_distinct_and_decode(docs):
     encoded = segment_sampling.sample_segmentations(docs, vocabulary)
     restored = segment_sampling.decode_segmentations(encoded, vocabulary).select("doc_id", "text")
     assert restored.exceptAll(docs.select("doc_id", "text").unionAll(docs.select("doc_id", "text"))).count() == 0
+
+
+def test_an_address_in_the_query_of_a_relative_link_is_not_its_target(spark):
+    """Made-up pages: only the second one is really moved to a blocked host."""
+    rows = [(1, "http://x.com/a", '<link rel="canonical" href="/login?next=http://bad.net/x">'),
+            (2, "http://y.com/a", '<link rel="canonical" href="http://bad.net/x">')]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    found = url_filter.judge_urls(pages, [url_filter.UrlRule("net", "/", "block")]).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "allow", 2: "block"}

@@ -67,7 +67,7 @@ def resolve(address: Column, host: Column, path: Column) -> Column:
     """An address found on a page, made absolute."""
     folder = F.regexp_replace(path, r"[^/]*$", "")
     return (
-        F.when(address.contains("://"), address)
+        F.when(address.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), address)
         .when(address.startswith("//"), F.concat(F.lit("http:"), address))
         .when(address.startswith("/"), F.concat(F.lit("http://"), host, address))
         .when(address.rlike("^[?#]"), F.concat(F.lit("http://"), host, path, address))
