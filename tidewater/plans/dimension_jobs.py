@@ -9,6 +9,7 @@ scratch folder unless one is passed in, and return what they read back from it.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from tidewater.plans.loads import load_file
 from tidewater.session import new_scratch_dir
 from tidewater.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 POLICY_TRACKED = [c for c in POLICY_COLUMNS if c not in POLICY_KEYS]
 PERSON_TRACKED = [c for c in PERSON_COLUMNS if c not in PERSON_KEYS]
 PERSON_LAYOUT = stored_layout(PERSON_COLUMNS, PERSON_PARTITIONS, 2)
@@ -206,9 +209,12 @@ def person_history_merge(spark: SparkSession, tables_dir: str, warehouse: Wareho
 # -- table operations --------------------------------------------------------
 
 def person_table_scan(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """The stored person table as the target of the next load."""
+    """The stored person table as the target of the next load.  The log says whether it
+    was there; a missing table is created from the stored history first."""
     wh = _warehouse(spark, warehouse, "table-scan")
-    if wh.read_if_exists("crm", "personal") is None:
+    exists = wh.exists("crm", "personal")
+    log.warning("table crm.personal %s", "exists" if exists else "does not exist; the next load is a first load")
+    if not exists:
         store_person_history(spark, tables_dir, wh)
     return wh.read("crm", "personal")
 
