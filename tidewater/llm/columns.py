@@ -20,3 +20,16 @@ def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` applied to a value that is computed once inside one expression."""
     return F.get(F.transform(F.array(value), body), 0)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def quoted(name: str) -> str:
+    """A column name that may hold dots or backticks, for ``F.col``."""
+    return "`" + name.replace("`", "``") + "`"
