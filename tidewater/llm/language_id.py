@@ -193,14 +193,17 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tu
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text", least_score: float = 0.5) -> DataFrame:
-    """The rows whose language is known with at least ``least_score``, all columns unchanged."""
+    """The rows whose language is known with at least ``least_score``, all columns unchanged,
+    whatever their names."""
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     columns = docs.columns
+    places = [f"c{i}" for i in range(len(columns))]
+    text = places[columns.index(text)]
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, block in blocks(batches, text):
             best, score = decide(shared.value, block, piece.column(_LETTER).to_numpy(zero_copy_only=False))
-            yield piece.filter(pa.array((best >= 0) & (score >= least_score))).select(columns)
+            yield piece.filter(pa.array((best >= 0) & (score >= least_score))).select(places).rename_columns(columns)
 
-    return docs.withColumn(_LETTER, _letter(text)).mapInArrow(sift, docs.schema)
+    return docs.toDF(*places).withColumn(_LETTER, _letter(text)).mapInArrow(sift, docs.schema)

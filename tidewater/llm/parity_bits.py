@@ -83,8 +83,9 @@ def _tables(bits: pa.Array) -> tuple[np.ndarray, dict[int, tuple[np.ndarray, np.
     return size, tables
 
 
-def _close_pairs(run: np.ndarray, rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Indexes of the pairs of rows that share a tile (``run``, in order) and may be linked."""
+def _close_pairs(run: np.ndarray, rows: pa.Table, nearest: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Indexes of the pairs of rows that share a tile (``run``, in order) and may be linked;
+    with ``nearest``, each row only with the likeliest of the rows after it."""
     slot, other, part, n = (rows[c].to_numpy() for c in ("slot", "other", "part", "n"))
     size, tables = _tables(rows["bits"].combine_chunks())
     later = np.searchsorted(run, run, "right") - np.arange(len(run)) - 1
@@ -99,6 +100,7 @@ def _close_pairs(run: np.ndarray, rows: pa.Table) -> Iterator[tuple[np.ndarray,
         wanted &= 100 * np.minimum(n[a], n[b]) >= PERCENT * np.maximum(n[a], n[b])
         a, b = a[wanted], b[wanted]
         narrow = np.minimum(size[a], size[b])
+        found = [(a[:0], b[:0], np.zeros(0, np.int64))]
         for width in np.unique(narrow).tolist():
             place, table = tables[width]
             x, y = a[narrow == width], b[narrow == width]
@@ -107,13 +109,20 @@ def _close_pairs(run: np.ndarray, rows: pa.Table) -> Iterator[tuple[np.ndarray,
                 i, j = x[at : at + step], y[at : at + step]
                 differing = np.bitwise_count(table[place[i]] ^ table[place[j]]).sum(1, dtype=np.int64)
                 near = differing <= _most_differing(n[i] + n[j], 8 * width)
-                yield i[near], j[near]
+                found.append((i[near], j[near], differing[near]))
+        a, b, differing = (np.concatenate(x) for x in zip(*found, strict=True))
+        if nearest:
+            order = np.lexsort((differing, a))
+            order = order[np.unique(a[order], return_index=True)[1]]
+            a, b = a[order], b[order]
+        yield a, b
         begin = stop
 
 
-def possible_links(members: DataFrame, tile: int = TILE) -> DataFrame:
+def possible_links(members: DataFrame, nearest: bool = False, tile: int = TILE) -> DataFrame:
     """Pairs (``a`` < ``b``) of nodes that may be linked, of those that share a ``word`` and
-    differ in ``part``; a pair can come once for each word it shares.
+    differ in ``part``; a pair can come once for each word it shares.  With ``nearest``, at
+    most one pair for each row of a tile: the one whose bits differ least.
 
     ``members`` has ``word``, ``size`` (rows with that word), ``node``, ``part``, ``n`` and ``bits``.
     """
@@ -140,7 +149,7 @@ def possible_links(members: DataFrame, tile: int = TILE) -> DataFrame:
             # The last tile may go on in the next batch.
             whole = len(run) if batch is None else int(np.searchsorted(run, run[-1]))
             node = rows["node"].to_numpy()
-            for i, j in _close_pairs(run[:whole], rows.slice(0, whole)):
+            for i, j in _close_pairs(run[:whole], rows.slice(0, whole), nearest):
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[i], node[j])), pa.array(np.maximum(node[i], node[j]))], names=["a", "b"])
             held = rows.slice(whole).to_batches()
 
