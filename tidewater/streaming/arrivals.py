@@ -9,29 +9,27 @@ arrival.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.plans.manifest_load import SourceFolder, run_manifest
 from tidewater.sources.tables import Warehouse
+from tidewater.streaming.files import parquet_stream
 
 
 def ingest_arrivals(
     spark: SparkSession,
-    arrivals_folder: str,
+    arrivals_path: str,
     manifest: DataFrame,
     files: SourceFolder,
     warehouse: Warehouse,
     initial=None,
-    glob: str | None = None,
 ) -> None:
-    """Consume every arrival present in ``arrivals_folder`` and stop."""
-    schema = spark.read.parquet(os.path.join(arrivals_folder, glob) if glob else arrivals_folder).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    stream = reader.parquet(arrivals_folder)
+    """Consume every arrival present in the table at ``arrivals_path`` and stop.
+
+    Records that are present together are one batch, so they are loaded in arrival order
+    however they are spread over files.
+    """
+    stream = parquet_stream(spark, arrivals_path)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         run_manifest(spark, warehouse, batch, manifest, files, initial=initial)
