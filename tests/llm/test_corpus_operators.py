@@ -116,6 +116,18 @@ def test_lines_unlike_the_first_of_their_band_are_linked(spark, monkeypatch):
     assert {(r["a"], r["b"]) for r in links.collect()} == {(1, 2), (3, 4)}
 
 
+def test_a_crowded_band_is_not_compared_pair_by_pair(spark, monkeypatch):
+    shared = prose(20, 20)
+    lines = [f"{shared} {prose(100 + i, 20)}" for i in range(80)]
+    rows = list(enumerate([*lines, f"{lines[5]} more", f"{lines[70]} more"]))
+    compared, linked = [], line_dedup._linked
+    monkeypatch.setattr(line_dedup, "_signatures", lambda lines: lines.select("line_id", F.lit(0).alias("band")))
+    monkeypatch.setattr(line_dedup, "_linked", lambda pairs, sets: compared.append(pairs.count()) or linked(pairs, sets))
+    links = line_dedup.similar_lines(spark.createDataFrame(rows, "line_id long, line string"))
+    assert {(r["a"], r["b"]) for r in links.collect()} == {(5, 80), (70, 81)}
+    assert sum(compared) < 3 * len(rows)
+
+
 def test_block_decisions_follow_declared_aliases(spark):
     rules = [url_filter.UrlRule("net", "/", "block"), url_filter.UrlRule("good.net", "/en/", "allow")]
     canonical = '<link rel="canonical" href="{}">'
