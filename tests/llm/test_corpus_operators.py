@@ -128,6 +128,16 @@ def test_a_crowded_band_is_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(compared) < 3 * len(rows)
 
 
+def test_long_lines_short_of_the_threshold_are_told_apart_by_their_bits(spark, monkeypatch):
+    shared = prose(21, 150)
+    rows = [(i, f"{shared} {prose(200 + i, 50)}") for i in range(40)]
+    compared, linked = [], line_dedup._linked
+    monkeypatch.setattr(line_dedup, "_signatures", lambda lines: lines.select("line_id", F.lit(0).alias("band")))
+    monkeypatch.setattr(line_dedup, "_linked", lambda pairs, sets: compared.append(pairs.count()) or linked(pairs, sets))
+    assert not line_dedup.similar_lines(spark.createDataFrame(rows, "line_id long, line string")).collect()
+    assert sum(compared) < 2 * len(rows)
+
+
 def test_block_decisions_follow_declared_aliases(spark):
     rules = [url_filter.UrlRule("net", "/", "block"), url_filter.UrlRule("good.net", "/en/", "allow")]
     canonical = '<link rel="canonical" href="{}">'
