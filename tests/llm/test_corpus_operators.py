@@ -80,6 +80,19 @@ def test_packing_keeps_every_byte_and_every_constraint(docs):
     assert pieces[pieces["doc_id"].isin([5, 6])]["window"].isna().all()
 
 
+def test_packing_reads_each_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def loaded(text):
+        read.add(1)
+        return text
+
+    rows = spark.createDataFrame([(i, "x" * i, "a") for i in range(6)], "doc_id long, text string, source string")
+    assert packing.pack(rows.withColumn("text", loaded("text"))).count() == 6
+    assert read.value == 6
+
+
 def test_near_copies_never_share_a_window(spark, tmp_path):
     words = prose(17, 100).split()
     rows = [(i, " ".join([*words[:50], f"changed{i}", *words[51:]]), f"source {i}") for i in range(6)]
