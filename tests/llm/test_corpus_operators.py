@@ -151,6 +151,17 @@ def test_long_lines_short_of_the_threshold_are_told_apart_by_their_bits(spark, m
     assert sum(compared) < 2 * len(rows)
 
 
+def test_lines_that_agree_in_several_bands_meet_once(spark, monkeypatch):
+    line = prose(22, 30)
+    texts = spark.createDataFrame([(i, f"{line} {'x' * i}") for i in range(4)], "line_id long, line string")
+    member = spark.createDataFrame([(band, i, i, 0, 3) for band in (7, 8, 9) for i in range(4)], "band long, line_id long, part long, home long, outside long")
+    monkeypatch.setattr(line_dedup, "checkpointed", lambda df: df)
+    pairs = line_dedup._all_apart(member, line_dedup._parity_bits(texts))
+    assert sorted(map(tuple, pairs.collect())) == [(a, b) for a in range(4) for b in range(a + 1, 4)]
+    # They leave the join once, not once for each band until a later step drops the repeats.
+    assert "Deduplicate" not in pairs._jdf.queryExecution().analyzed().toString()
+
+
 def test_block_decisions_follow_declared_aliases(spark):
     rules = [url_filter.UrlRule("net", "/", "block"), url_filter.UrlRule("good.net", "/en/", "allow")]
     canonical = '<link rel="canonical" href="{}">'
